@@ -1,0 +1,61 @@
+"""Shared pieces of the DuckDB statements that state what the analyses return.
+
+Each analysis module keeps its statement as a top-level ``*_SQL`` constant; the
+tests run it over the same tables (one view per table) and compare results row
+for row. These pieces spell out the parsing rules once.
+"""
+
+# Match rows with the parsed length (NULL when missing or NaN), the local wall
+# end time (NULL unless the end time reads 'yyyy-MM-dd HH:mm:ss +hhmm' with a real
+# date), the local start and its derived keys, and the cohort labels.
+MATCHES_CTE = r"""
+m0 AS (
+  SELECT *,
+    CASE WHEN NOT isnan(TRY_CAST(length AS DOUBLE)) THEN TRY_CAST(length AS DOUBLE) END AS len,
+    TRY_CAST(length AS DOUBLE) AS len_raw,
+    CASE WHEN regexp_full_match(end_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} [+-]\d{4}')
+          AND try_strptime(end_time, '%Y-%m-%d %H:%M:%S %z') IS NOT NULL
+         THEN try_strptime(substr(end_time, 1, 19), '%Y-%m-%d %H:%M:%S') END AS end_local,
+    CASE WHEN region IN ('eune', 'euw', 'na', 'oce') THEN 'rich_english'
+         WHEN region IN ('br', 'lan', 'las', 'ru', 'tr') THEN 'poor_nonenglish' END AS region_group,
+    CASE WHEN region = 'na' THEN 'NA' WHEN region IN ('br', 'lan', 'las') THEN 'SA' END AS continent,
+    CASE WHEN queue_type = '7' THEN 'ranked' WHEN queue_type = '14' THEN 'unranked' END AS game_type
+  FROM match_log
+),
+m AS (
+  SELECT *,
+    game_type || '_' || region_group AS cohort,
+    CAST(floor(len / 60 + 0.5) AS INTEGER) AS minutes,
+    end_local - to_milliseconds(CAST(trunc(len * 1000) AS BIGINT)) AS start_local
+  FROM m0
+),
+s AS (
+  SELECT *,
+    CAST(start_local AS DATE) AS start_date,
+    CAST(hour(start_local) AS INTEGER) AS start_hour,
+    CAST((isodow(start_local) - 1) * 24 + hour(start_local) AS INTEGER) AS hour_of_week
+  FROM m WHERE start_local IS NOT NULL
+)"""
+
+# One row per match_id: the latest stored copy, ties to the smallest source file.
+LATEST_CTE = r"""
+latest AS (
+  SELECT * FROM m
+  QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY ingested_at DESC, source_file ASC) = 1
+),
+ls AS (
+  SELECT *,
+    CAST(start_local AS DATE) AS start_date,
+    CAST(hour(start_local) AS INTEGER) AS start_hour,
+    CAST((isodow(start_local) - 1) * 24 + hour(start_local) AS INTEGER) AS hour_of_week
+  FROM latest WHERE start_local IS NOT NULL
+)"""
+
+
+def with_matches(body: str, latest: bool = False) -> str:
+    """A full statement: the shared match CTEs followed by ``body``'s own CTEs and query."""
+    ctes = MATCHES_CTE + ("," + LATEST_CTE if latest else "")
+    body = body.strip()
+    if body.upper().startswith("WITH "):
+        return "WITH " + ctes + ",\n" + body[5:]
+    return "WITH " + ctes + "\n" + body
