@@ -59,3 +59,49 @@ def with_matches(body: str, latest: bool = False) -> str:
     if body.upper().startswith("WITH "):
         return "WITH " + ctes + ",\n" + body[5:]
     return "WITH " + ctes + "\n" + body
+
+
+def ks_sql(samples: str, pairs: str, keys: tuple[str, ...] = ()) -> str:
+    """Two-sample KS rows for the pairs in ``pairs`` over the observations in ``samples``.
+
+    ``samples`` is a CTE body with columns ``(*keys, g, x)``, one row per
+    observation; ``pairs`` one with ``(*keys, group_a, group_b)``. Returns the CTE
+    text ``ks`` with ``(*keys, group_a, group_b, n_a, n_b, statistic, p_value)``.
+    """
+    k = "".join(f"{c}, " for c in keys)
+    pk = "".join(f"p.{c}, " for c in keys)
+    jk = "".join(f" AND o.{c} = p.{c}" for c in keys)
+    return f"""
+obs AS ({samples}),
+prs AS ({pairs}),
+bins AS (
+  SELECT {pk}p.group_a, p.group_b, o.x,
+         sum(CASE WHEN o.g = p.group_a THEN 1 ELSE 0 END) AS na,
+         sum(CASE WHEN o.g = p.group_b THEN 1 ELSE 0 END) AS nb
+  FROM prs p JOIN obs o ON o.g IN (p.group_a, p.group_b){jk}
+  GROUP BY ALL
+),
+cdfs AS (
+  SELECT {k}group_a, group_b,
+    sum(na) OVER (PARTITION BY {k}group_a, group_b ORDER BY x) AS ca,
+    sum(nb) OVER (PARTITION BY {k}group_a, group_b ORDER BY x) AS cb,
+    sum(na) OVER (PARTITION BY {k}group_a, group_b) AS n_a,
+    sum(nb) OVER (PARTITION BY {k}group_a, group_b) AS n_b
+  FROM bins
+),
+st AS (
+  SELECT {k}group_a, group_b, CAST(max(n_a) AS BIGINT) AS n_a, CAST(max(n_b) AS BIGINT) AS n_b,
+         max(abs(ca / n_a - cb / n_b)) AS statistic
+  FROM cdfs WHERE n_a > 0 AND n_b > 0 GROUP BY ALL
+),
+lam AS (
+  SELECT *, (sqrt(n_a * n_b / (n_a + n_b)) + 0.12 + 0.11 / sqrt(n_a * n_b / (n_a + n_b))) * statistic AS l
+  FROM st
+),
+ks AS (
+  SELECT {k}group_a, group_b, n_a, n_b, statistic,
+    CASE WHEN l < 0.2 THEN 1.0 ELSE least(greatest(
+      2 * (SELECT sum(pow(-1.0, r - 1) * exp(-2.0 * r * r * l * l)) FROM range(1, 101) t(r)), 0.0), 1.0)
+    END AS p_value
+  FROM lam
+)"""
