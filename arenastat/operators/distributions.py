@@ -135,3 +135,24 @@ def pairs_frame(spark: SparkSession, pairs: Iterable[tuple[str, ...]], extra: Se
     cols = [*extra, "group_a", "group_b"]
     schema = ", ".join(f"{c} string" for c in cols)
     return spark.createDataFrame([tuple(p) for p in pairs], schema)
+
+
+def weighted_median(freq: DataFrame, groups: Sequence[str], x: str, n: str = "n") -> DataFrame:
+    """Exact median per group of a frequency table: the middle value, or the mean of the two middle.
+
+    The running count is a sorted window, so a group with many distinct values
+    spills to disk instead of being held in memory.
+    """
+    pos = freq.filter(F.col(n) > 0)
+    running = Window.partitionBy(*groups).orderBy(x).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    c = pos.select(*groups, x, n, F.sum(n).over(running).alias("_c"), F.sum(n).over(Window.partitionBy(*groups)).alias("_N"))
+    lo = F.floor((F.col("_N") + 1) / 2)
+    hi = F.floor(F.col("_N") / 2) + 1
+
+    def covers(p: Column) -> Column:
+        return (F.col("_c") - F.col(n) < p) & (p <= F.col("_c"))
+
+    picked = c.groupBy(*groups).agg(
+        F.max(F.when(covers(lo), F.col(x))).alias("_lo"), F.max(F.when(covers(hi), F.col(x))).alias("_hi")
+    )
+    return picked.select(*groups, ((F.col("_lo") + F.col("_hi")) / 2.0).cast("double").alias("median"))
