@@ -32,7 +32,7 @@ MATCH_KEYS = ["match_id", "ingested_at", "source_file"]
 
 def latest_matches(m: DataFrame, columns: list[str]) -> DataFrame:
     """One row per match (latest stored copy) with only ``columns`` carried through the shuffle."""
-    return latest_stored(m.select(*MATCH_KEYS, *[c for c in columns if c not in MATCH_KEYS]))
+    return latest_stored(m, columns)
 
 
 def shares_by_date(totals: DataFrame) -> DataFrame:

@@ -148,10 +148,7 @@ def _category(c: str) -> F.Column:
 
 def length_training_rows(m: DataFrame) -> DataFrame:
     """Deduplicated matches with a positive, finite length, their features and their split."""
-    latest = latest_stored(
-        m.select("match_id", "ingested_at", "source_file", "region", "queue_type", "length",
-                 "champion_ids", "banned_champions")
-    )
+    latest = latest_stored(m, ["region", "queue_type", "length", "champion_ids", "banned_champions"])
     length = AF.length_seconds("length")
     rows = latest.select(
         "match_id",

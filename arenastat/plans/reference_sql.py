@@ -41,7 +41,7 @@ s AS (
 LATEST_CTE = r"""
 latest AS (
   SELECT * FROM m
-  QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY ingested_at DESC, source_file ASC) = 1
+  QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY ingested_at DESC, source_file ASC, region ASC NULLS FIRST, queue_type ASC NULLS FIRST, map_id ASC NULLS FIRST, length ASC NULLS FIRST, end_time ASC NULLS FIRST, champion_ids IS NOT NULL, banned_champions IS NOT NULL, data IS NOT NULL) = 1
 ),
 ls AS (
   SELECT *,

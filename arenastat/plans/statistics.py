@@ -18,9 +18,14 @@ from arenastat.operators.histograms import (
     to_percent,
     with_share,
 )
+from arenastat import functions as AF
+from arenastat.operators.dedupe import latest_stored
+from arenastat.operators.histograms import frequency
+from arenastat.operators.patches import assign_patch, patch_periods
 from arenastat.plans.activity import duration_histogram, hour_of_day_histogram, hour_of_week_histogram
+from arenastat.plans.common import in_cohorts, in_game_types, with_length, with_start
 from arenastat.plans.reference_sql import ks_sql, with_matches
-from arenastat.sources.tables import read_match_log
+from arenastat.sources.tables import read_match_log, read_table
 
 KS_COLUMNS = ["group_a", "group_b", "n_a", "n_b", "statistic", "p_value"]
 
@@ -45,9 +50,72 @@ def continent_ks(h: DataFrame, x: str) -> DataFrame:
     return ks_two_sample(h, "continent", x, pairs_frame(spark, [("NA", "SA")])).select(*KS_COLUMNS)
 
 
+def patch_duration_histogram(m: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Deduplicated cohort matches per patch and rounded minute: ``(cohort, patch_version, patch_order, minutes, n)``."""
+    latest = latest_stored(m, ["region", "queue_type", "length", "end_time"])
+    dated = assign_patch(with_start(in_cohorts(latest)), "start_date", calendar)
+    with_minutes = dated.withColumn("minutes", AF.duration_minutes("length_s"))
+    return frequency(with_minutes, ["cohort", "patch_version", "patch_order"], "minutes")
+
+
+def patch_pairs(h: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per cohort, each patch present with the next patch of the calendar: ``(cohort, group_a, group_b)``."""
+    present = h.select("cohort", "patch_version", "patch_order").distinct()
+    nxt = patch_periods(calendar).select(
+        (F.col("patch_order") - 1).alias("patch_order"), F.col("patch_version").alias("group_b")
+    )
+    return present.join(F.broadcast(nxt), "patch_order", "inner").select(
+        "cohort", F.col("patch_version").alias("group_a"), "group_b"
+    )
+
+
+def region_pairs(spark: SparkSession) -> DataFrame:
+    """Every two grouped regions (``region_a < region_b``) within each game type."""
+    regions = sorted(config.GROUPED_REGIONS)
+    rows = [(g, a, b) for g in config.GAME_TYPES for i, a in enumerate(regions) for b in regions[i + 1:]]
+    return pairs_frame(spark, rows, extra=["game_type"])
+
+
+def region_duration_histogram(m: DataFrame) -> DataFrame:
+    """Deduplicated ranked and unranked matches of grouped regions per rounded minute."""
+    latest = latest_stored(m, ["region", "queue_type", "length"])
+    kept = with_length(in_game_types(latest.filter(F.col("region").isin(*config.GROUPED_REGIONS))))
+    kept = kept.filter(F.col("length_s").isNotNull()).withColumn("minutes", AF.duration_minutes("length_s"))
+    return frequency(kept, ["game_type", "region"], "minutes")
+
+
 # ---- queries over a tables folder -----------------------------------------
 
 
+def duration_by_patch(spark: SparkSession, tables: str) -> DataFrame:
+    """Duration statistics in minutes per cohort and game patch."""
+    h = patch_duration_histogram(read_match_log(spark, tables), read_table(spark, tables, "patch_calendar"))
+    stats = weighted_summary(h, ["cohort", "patch_version"], "minutes")
+    return stats.select("cohort", "patch_version", "n", "mean", "median", "stddev", "min", "max")
+
+
+def duration_patch_ks(spark: SparkSession, tables: str) -> DataFrame:
+    """KS tests of duration between consecutive patches, per cohort."""
+    calendar = read_table(spark, tables, "patch_calendar")
+    h = patch_duration_histogram(read_match_log(spark, tables), calendar)
+    ks = ks_two_sample(h, "patch_version", "minutes", patch_pairs(h, calendar), pair_keys=["cohort"])
+    return ks.select(
+        "cohort", F.col("group_a").alias("patch_a"), F.col("group_b").alias("patch_b"),
+        "n_a", "n_b", "statistic", "p_value",
+    )
+
+
+def region_duration_ks_matrix(spark: SparkSession, tables: str) -> DataFrame:
+    """KS tests of duration between every two grouped regions, within ranked and within unranked play."""
+    h = region_duration_histogram(read_match_log(spark, tables))
+    ks = ks_two_sample(h, "region", "minutes", region_pairs(spark), pair_keys=["game_type"])
+    return ks.select(
+        "game_type", F.col("group_a").alias("region_a"), F.col("group_b").alias("region_b"),
+        "n_a", "n_b", "statistic", "p_value",
+    )
+
+
+
 def duration_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Percentage of matches at each rounded duration in minutes, per cohort."""
     return profile(duration_histogram(read_match_log(spark, tables)), "cohort", "minutes")
@@ -227,3 +295,50 @@ SELECT 'hour_of_week', continent, count(*) FROM s WHERE continent IS NOT NULL GR
 EXPAND_HISTOGRAM_SQL = with_matches("""
 SELECT cohort, minutes FROM m WHERE cohort IS NOT NULL AND len IS NOT NULL
 """)
+
+_PATCH_OBS = """
+cal AS (SELECT patch_version, released_on, lead(released_on) OVER (ORDER BY released_on) AS next_on,
+               lead(patch_version) OVER (ORDER BY released_on) AS next_patch FROM patch_calendar),
+pm AS (SELECT ls.cohort, ls.minutes, cal.patch_version, cal.next_patch FROM ls JOIN cal
+       ON ls.start_date >= cal.released_on AND (cal.next_on IS NULL OR ls.start_date < cal.next_on)
+       WHERE ls.cohort IS NOT NULL)"""
+
+DURATION_BY_PATCH_SQL = with_matches("WITH " + _PATCH_OBS.lstrip() + """
+SELECT cohort, patch_version, count(*) AS n, avg(minutes) AS mean, median(minutes) AS median,
+       stddev_samp(minutes) AS stddev, min(minutes) AS min, max(minutes) AS max
+FROM pm GROUP BY ALL
+""", latest=True)
+
+DURATION_PATCH_KS_SQL = with_matches(
+    "WITH " + _PATCH_OBS.lstrip() + ","
+    + ks_sql(
+        "SELECT cohort, patch_version AS g, minutes AS x FROM pm",
+        "SELECT DISTINCT cohort, patch_version AS group_a, next_patch AS group_b FROM pm WHERE next_patch IS NOT NULL",
+        keys=("cohort",),
+    )
+    + """
+SELECT cohort, group_a AS patch_a, group_b AS patch_b, n_a, n_b, statistic, p_value FROM ks
+""",
+    latest=True,
+)
+
+_REGIONS_SORTED = sorted(config.GROUPED_REGIONS)
+_REGION_PAIRS_VALUES = " UNION ALL ".join(
+    f"SELECT '{g}' AS game_type, '{a}' AS group_a, '{b}' AS group_b"
+    for g in config.GAME_TYPES
+    for i, a in enumerate(_REGIONS_SORTED)
+    for b in _REGIONS_SORTED[i + 1:]
+)
+
+REGION_DURATION_KS_MATRIX_SQL = with_matches(
+    "WITH "
+    + ks_sql(
+        "SELECT game_type, region AS g, minutes AS x FROM latest WHERE game_type IS NOT NULL AND len IS NOT NULL",
+        _REGION_PAIRS_VALUES,
+        keys=("game_type",),
+    ).lstrip()
+    + """
+SELECT game_type, group_a AS region_a, group_b AS region_b, n_a, n_b, statistic, p_value FROM ks
+""",
+    latest=True,
+)

@@ -47,9 +47,7 @@ def ward_rows_from(m: DataFrame) -> DataFrame:
 
 def cohort_wards(m: DataFrame) -> DataFrame:
     """Wards of deduplicated cohort matches, with the match length (NULL when missing)."""
-    latest = latest_stored(
-        m.select("match_id", "ingested_at", "source_file", "region", "queue_type", "length", "data")
-    )
+    latest = latest_stored(m, ["region", "queue_type", "length", "data"])
     kept = in_cohorts(latest).select("match_id", "cohort", AF.length_seconds("length").alias("length_s"), "data")
     return explode_wards(kept, keep=["match_id", "cohort", "length_s"])
 

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from arenastat import functions as AF
+from arenastat.operators.dedupe import PRESENCE_TIE_BREAK, TIE_BREAK
 from arenastat.plans.activity import daily_pick_counts_from, duration_histogram, running_totals
 from arenastat.plans.common import in_continents, with_start
 from arenastat.plans.feed import base_rows, feed_rows, merge_rows
@@ -168,6 +169,9 @@ def start_first_seen_matches(
     wins. Nested columns travel through the per-key function as JSON text.
     """
 
+    tie_break = list(TIE_BREAK)
+    presence = list(PRESENCE_TIE_BREAK)
+
     def first_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         # Defined here so that it is shipped to Python workers by value.
         if state.exists:
@@ -175,7 +179,11 @@ def start_first_seen_matches(
                 pass
             return
         rows = pd.concat(list(batches), ignore_index=True)
-        first = rows.sort_values(["ingested_at", "source_file"], kind="stable").head(1)
+        flags = [f"_has_{c}" for c in presence]
+        for c, f in zip(presence, flags):
+            rows[f] = rows[c].notna()
+        order = ["ingested_at", "source_file", *tie_break, *flags]
+        first = rows.sort_values(order, kind="stable", na_position="first").head(1).drop(columns=flags)
         state.update((True,))
         yield first
 
