@@ -97,18 +97,30 @@ def ks_two_sample(
     """
     keys = list(pair_keys)
     pos = h.filter(F.col(n) > 0).select(*keys, F.col(group).alias("_g"), x, n)
-
-    def side(label: str, count_a: Column, count_b: Column) -> DataFrame:
-        joined = pos.join(pairs.withColumnRenamed(label, "_g"), [*keys, "_g"], "inner")
-        return joined.withColumnRenamed("_g", label).select(
-            *keys, "group_a", "group_b", x, count_a.alias("_na"), count_b.alias("_nb")
-        )
-
+    # Each pair becomes two rows, one per side, so the table is joined (and read) once.
+    sides = pairs.select(
+        *keys,
+        "group_a",
+        "group_b",
+        F.explode(
+            F.array(
+                F.struct(F.col("group_a").alias("_g"), F.lit(True).alias("_is_a")),
+                F.struct(F.col("group_b").alias("_g"), F.lit(False).alias("_is_a")),
+            )
+        ).alias("_side"),
+    ).select(*keys, "group_a", "group_b", "_side._g", "_side._is_a")
+    joined = pos.join(F.broadcast(sides), [*keys, "_g"], "inner")
     zero = F.lit(0).cast("long")
-    a = side("group_a", F.col(n), zero)
-    b = side("group_b", zero, F.col(n))
+    both_sides = joined.select(
+        *keys,
+        "group_a",
+        "group_b",
+        x,
+        F.when(F.col("_is_a"), F.col(n)).otherwise(zero).alias("_na"),
+        F.when(~F.col("_is_a"), F.col(n)).otherwise(zero).alias("_nb"),
+    )
     pk = [*keys, "group_a", "group_b"]
-    both = a.unionByName(b).groupBy(*pk, x).agg(F.sum("_na").alias("_na"), F.sum("_nb").alias("_nb"))
+    both = both_sides.groupBy(*pk, x).agg(F.sum("_na").alias("_na"), F.sum("_nb").alias("_nb"))
     running = Window.partitionBy(*pk).orderBy(x).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*pk)
     cdfs = both.select(

@@ -36,14 +36,18 @@ def to_percent(share: str = "share") -> "F.Column":
 def fill_missing_bins(
     h: DataFrame, groups: Sequence[str], x: str, start: int, stop: int, n: str = "n"
 ) -> DataFrame:
-    """Dense bins ``start <= x < stop`` for every group present: gaps get 0, bins outside are dropped."""
-    keys = h.select(*groups).distinct()
-    grid = keys.select(*groups, F.explode(F.sequence(F.lit(start), F.lit(stop - 1))).alias(x))
-    inside = h.filter((F.col(x) >= start) & (F.col(x) < stop))
-    return (
-        grid.join(inside, [*groups, x], "left")
-        .select(*groups, x, F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n))
+    """Dense bins ``start <= x < stop`` for every group present: gaps get 0, bins outside are dropped.
+
+    Each group's bins are gathered into one map of at most ``stop - start``
+    entries and read back along the full range, so the table is read once.
+    """
+    per_group = h.groupBy(*groups).agg(
+        F.map_from_entries(
+            F.collect_list(F.when((F.col(x) >= start) & (F.col(x) < stop), F.struct(F.col(x), F.col(n))))
+        ).alias("_bins")
     )
+    dense = per_group.select(*groups, "_bins", F.explode(F.sequence(F.lit(start), F.lit(stop - 1))).alias(x))
+    return dense.select(*groups, x, F.coalesce(F.try_element_at("_bins", F.col(x)), F.lit(0)).cast("long").alias(n))
 
 
 def repeat_by_frequency(h: DataFrame, keep: Sequence[str], n: str = "n", chunk: int = 4096) -> DataFrame:

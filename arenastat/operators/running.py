@@ -25,11 +25,16 @@ def carried_running_totals(
     The work is on aggregated rows only: active dates per group are few (one per
     calendar day), are broadcast by adaptive execution, and each key's first date
     picks its dates with an equi-join on the group.
+
+    ``daily`` is read three times, so it is first written once to the session's
+    checkpoint folder (it holds one row per group, date and key, a size set by
+    the calendar and the roster, not by the number of matches). Otherwise each
+    use would rescan the source.
     """
     g = list(groups)
-    by_key = daily.repartition(*g, key)
+    by_key = daily.repartition(*g, key).checkpoint()
     first_seen = by_key.groupBy(*g, key).agg(F.min(date).alias("_first"))
-    active = daily.select(*g, date).distinct()
+    active = by_key.select(*g, date).distinct()
     grid = (
         first_seen.join(active, g, "inner")
         .filter(F.col(date) >= F.col("_first"))

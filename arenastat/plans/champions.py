@@ -110,16 +110,18 @@ def pick_ban_rates(m: DataFrame) -> DataFrame:
     per_match = latest.select(
         "cohort", F.coalesce(picks, F.array()).alias("_p"), F.coalesce(bans, F.array()).alias("_b")
     )
-    matches = per_match.groupBy("cohort").agg(F.count(F.lit(1)).alias("matches"))
+    # Each match also gives one row without a champion; its count is the cohort's match total.
     present = per_match.select(
-        "cohort", "_p", "_b", F.explode(F.array_union("_p", "_b")).alias("champion_id")
+        "cohort", "_p", "_b",
+        F.explode(F.concat(F.array_union("_p", "_b"), F.array(F.lit(None).cast("string")))).alias("champion_id"),
     )
     counts = present.groupBy("cohort", "champion_id").agg(
-        F.sum(F.array_contains("_p", F.col("champion_id")).cast("long")).alias("picked_in"),
-        F.sum(F.array_contains("_b", F.col("champion_id")).cast("long")).alias("banned_in"),
+        F.sum(F.coalesce(F.array_contains("_p", F.col("champion_id")), F.lit(False)).cast("long")).alias("picked_in"),
+        F.sum(F.coalesce(F.array_contains("_b", F.col("champion_id")), F.lit(False)).cast("long")).alias("banned_in"),
         F.count(F.lit(1)).alias("present_in"),
     )
-    rates = counts.join(F.broadcast(matches), "cohort", "inner")
+    total = F.max(F.when(F.col("champion_id").isNull(), F.col("present_in"))).over(Window.partitionBy("cohort"))
+    rates = counts.withColumn("matches", total).filter(F.col("champion_id").isNotNull())
     return rates.select(
         "cohort",
         "champion_id",
@@ -157,17 +159,18 @@ def rank_changes(m: DataFrame, calendar: DataFrame) -> DataFrame:
     ranked = counts.withColumn(
         "pick_rank", F.rank().over(Window.partitionBy("patch_version").orderBy(F.col("picks").desc())).cast("int")
     )
-    prev = ranked.select(
-        (F.col("patch_order") + 1).alias("patch_order"), "champion_id", F.col("pick_rank").alias("prev_rank")
+    # The champion's previous row counts only if it is the calendar patch just before.
+    history = Window.partitionBy("champion_id").orderBy("patch_order")
+    prev_rank = F.when(
+        F.lag("patch_order").over(history) == F.col("patch_order") - 1, F.lag("pick_rank").over(history)
     )
-    joined = ranked.join(prev, ["patch_order", "champion_id"], "left")
-    return joined.select(
+    return ranked.select(
         "patch_version",
         "champion_id",
         "picks",
         "pick_rank",
-        "prev_rank",
-        (F.col("prev_rank") - F.col("pick_rank")).cast("int").alias("rank_change"),
+        prev_rank.alias("prev_rank"),
+        (prev_rank - F.col("pick_rank")).cast("int").alias("rank_change"),
     )
 
 
@@ -278,11 +281,18 @@ def daily_pick_share(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def observed_champions(spark: SparkSession, tables: str) -> DataFrame:
-    """Distinct champion ids picked or banned in any cohort (with a usable local start)."""
-    m = read_match_log(spark, tables)
-    picked = daily_pick_counts_from(m).select("champion_id")
-    banned = daily_ban_counts_from(m).select("champion_id")
-    return picked.unionByName(banned).distinct()
+    """Distinct champion ids picked or banned in any cohort (with a usable local start).
+
+    Picks and bans of a match are unnested together, so one scan suffices.
+    """
+    started = with_start(in_cohorts(read_match_log(spark, tables)))
+    ban_ids = F.transform("banned_champions", lambda b: b["championID"])
+    ids = F.concat(F.coalesce("champion_ids", F.array()), F.coalesce(ban_ids, F.array()))
+    return (
+        started.select(F.explode(ids).alias("champion_id"))
+        .filter(F.col("champion_id").isNotNull())
+        .distinct()
+    )
 
 
 def champion_buckets(spark: SparkSession, tables: str, k: int = 1) -> DataFrame:

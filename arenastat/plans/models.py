@@ -116,21 +116,23 @@ def bootstrap_median_interval(
         draws = [np.random.default_rng(int(s) & 0x7FFFFFFFFFFFFFFF).poisson(lam) for lam, s in zip(mean, key)]
         return pd.Series(draws, dtype="int64")
 
-    drawn = reps.withColumn("_count", poisson(F.col("n").cast("double"), F.col("_seed"))).filter(F.col("_count") > 0)
+    drawn = reps.withColumn("_count", poisson(F.col("n").cast("double"), F.col("_seed")))
+    # The point estimate rides along in every replicate group, so the histogram is read once.
     medians = drawn.groupBy("cohort", "replicate").agg(
-        F.percentile(F.col("minutes"), F.lit(0.5), F.col("_count")).alias("_median")
+        F.percentile(F.col("minutes"), F.lit(0.5), F.col("_count")).alias("_median"),
+        F.percentile(F.col("minutes"), F.lit(0.5), F.col("n")).alias("_point"),
+        F.sum("n").alias("_n"),
     )
     alpha = (1.0 - confidence) / 2.0
     spread = medians.groupBy("cohort").agg(
+        F.first("_n").alias("n"),
+        F.first("_point").alias("median"),
         F.percentile("_median", F.lit(alpha)).alias("lower"),
         F.percentile("_median", F.lit(1.0 - alpha)).alias("upper"),
         F.count(F.lit(1)).alias("replicates"),
     )
-    point = h.filter(F.col("n") > 0).groupBy("cohort").agg(
-        F.sum("n").alias("n"), F.percentile(F.col("minutes"), F.lit(0.5), F.col("n")).alias("median")
-    )
-    return point.join(spread, "cohort", "inner").select(
-        "cohort", "n", F.col("median").cast("double"), F.col("lower").cast("double"),
+    return spread.select(
+        "cohort", F.col("n").cast("long"), F.col("median").cast("double"), F.col("lower").cast("double"),
         F.col("upper").cast("double"), "replicates", F.lit(confidence).alias("confidence"),
     )
 

@@ -23,10 +23,15 @@ from arenastat.operators.dedupe import latest_stored
 from arenastat.operators.histograms import frequency
 from arenastat.operators.patches import assign_patch, patch_periods
 from arenastat.plans.activity import duration_histogram, hour_of_day_histogram, hour_of_week_histogram
-from arenastat.plans.common import in_cohorts, in_game_types, with_length, with_start
+from arenastat.plans.common import in_cohorts, in_continents, in_game_types, with_length, with_local_start, with_start
 from arenastat.plans.reference_sql import ks_sql, with_matches
 from arenastat.sources.tables import read_match_log, read_table
 
+def with_start_labels(m: DataFrame) -> DataFrame:
+    """Match rows with their cohort, continent, length and local start (NULLs where they have none)."""
+    return with_local_start(m.withColumn("cohort", AF.cohort()).withColumn("continent", AF.continent()))
+
+
 KS_COLUMNS = ["group_a", "group_b", "n_a", "n_b", "statistic", "p_value"]
 
 
@@ -58,15 +63,15 @@ def patch_duration_histogram(m: DataFrame, calendar: DataFrame) -> DataFrame:
     return frequency(with_minutes, ["cohort", "patch_version", "patch_order"], "minutes")
 
 
-def patch_pairs(h: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per cohort, each patch present with the next patch of the calendar: ``(cohort, group_a, group_b)``."""
-    present = h.select("cohort", "patch_version", "patch_order").distinct()
-    nxt = patch_periods(calendar).select(
+def patch_pairs(calendar: DataFrame) -> DataFrame:
+    """For each cohort, every patch with the next one of the calendar: ``(cohort, group_a, group_b)``."""
+    periods = patch_periods(calendar)
+    nxt = periods.select(
         (F.col("patch_order") - 1).alias("patch_order"), F.col("patch_version").alias("group_b")
     )
-    return present.join(F.broadcast(nxt), "patch_order", "inner").select(
-        "cohort", F.col("patch_version").alias("group_a"), "group_b"
-    )
+    consecutive = periods.join(nxt, "patch_order", "inner")
+    cohorts = F.explode(F.array(*[F.lit(c) for c in config.COHORTS]))
+    return consecutive.select(cohorts.alias("cohort"), F.col("patch_version").alias("group_a"), "group_b")
 
 
 def region_pairs(spark: SparkSession) -> DataFrame:
@@ -98,7 +103,7 @@ def duration_patch_ks(spark: SparkSession, tables: str) -> DataFrame:
     """KS tests of duration between consecutive patches, per cohort."""
     calendar = read_table(spark, tables, "patch_calendar")
     h = patch_duration_histogram(read_match_log(spark, tables), calendar)
-    ks = ks_two_sample(h, "patch_version", "minutes", patch_pairs(h, calendar), pair_keys=["cohort"])
+    ks = ks_two_sample(h, "patch_version", "minutes", patch_pairs(calendar), pair_keys=["cohort"])
     return ks.select(
         "cohort", F.col("group_a").alias("patch_a"), F.col("group_b").alias("patch_b"),
         "n_a", "n_b", "statistic", "p_value",
@@ -167,29 +172,42 @@ def weekly_ks_comparison(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def start_time_cdfs(spark: SparkSession, tables: str) -> DataFrame:
-    """Plotted distribution curves of local start hour and hour of week, North and South America."""
-    m = read_match_log(spark, tables)
-    hours = empirical_cdf(hour_of_day_histogram(m), ["continent"], "hour")
-    weeks = empirical_cdf(hour_of_week_histogram(m), ["continent"], "hour_of_week")
-    cols = ["cdf_low", "cdf_high"]
-    return hours.select("continent", F.lit("hour").alias("measure"), F.col("hour").alias("x"), *cols).unionByName(
-        weeks.select("continent", F.lit("hour_of_week").alias("measure"), F.col("hour_of_week").alias("x"), *cols)
+    """Plotted distribution curves of local start hour and hour of week, North and South America.
+
+    Every started match gives one observation per measure, so both curves come
+    from one aggregate over one scan.
+    """
+    started = with_start(in_continents(read_match_log(spark, tables)))
+    obs = started.select(
+        "continent",
+        F.inline(
+            F.array(
+                F.struct(F.lit("hour").alias("measure"), F.col("start_hour").alias("x")),
+                F.struct(F.lit("hour_of_week").alias("measure"), F.col("hour_of_week").alias("x")),
+            )
+        ),
     )
+    return empirical_cdf(frequency(obs, ["continent", "measure"], "x"), ["continent", "measure"], "x")
 
 
 def histogram_totals(spark: SparkSession, tables: str) -> DataFrame:
-    """Sample size of each group of the duration, hour-of-day and hour-of-week histograms."""
-    m = read_match_log(spark, tables)
-    parts = [
-        ("durations", duration_histogram(m), "cohort"),
-        ("hour_of_day", hour_of_day_histogram(m), "continent"),
-        ("hour_of_week", hour_of_week_histogram(m), "continent"),
-    ]
-    out = None
-    for name, h, g in parts:
-        t = frequency_totals(h, [g]).select(F.lit(name).alias("histogram"), F.col(g).alias("grp"), "total")
-        out = t if out is None else out.unionByName(t)
-    return out
+    """Sample size of each group of the duration, hour-of-day and hour-of-week histograms.
+
+    Each match row names the groups it counts in (its cohort when it has a
+    length, its continent twice when it has a local start), so one aggregate
+    over one scan gives all three histograms' totals.
+    """
+    m = with_start_labels(read_match_log(spark, tables))
+    memberships = F.array(
+        F.when(F.col("cohort").isNotNull() & F.col("length_s").isNotNull(),
+               F.struct(F.lit("durations").alias("histogram"), F.col("cohort").alias("grp"))),
+        F.when(F.col("continent").isNotNull() & F.col("start_local").isNotNull(),
+               F.struct(F.lit("hour_of_day").alias("histogram"), F.col("continent").alias("grp"))),
+        F.when(F.col("continent").isNotNull() & F.col("start_local").isNotNull(),
+               F.struct(F.lit("hour_of_week").alias("histogram"), F.col("continent").alias("grp"))),
+    )
+    rows = m.select(F.explode(F.filter(memberships, lambda e: e.isNotNull())).alias("_h"))
+    return rows.groupBy("_h.histogram", "_h.grp").agg(F.count(F.lit(1)).alias("total"))
 
 
 def expand_histogram(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,12 +6,11 @@ analysis here aggregates it with partial aggregation before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arenastat import functions as AF
 from arenastat.operators.dedupe import latest_stored
-from arenastat.operators.distributions import weighted_median
 from arenastat.operators.histograms import with_share
 from arenastat.operators.unnest import explode_wards
 from arenastat.plans.common import in_cohorts
@@ -75,17 +74,37 @@ def lifetime_summary(m: DataFrame) -> DataFrame:
     timed = F.col("startTime").isNotNull() & F.col("endTime").isNotNull()
     life = F.when(timed, F.col("endTime") - F.col("startTime"))
     tagged = wards.select("cohort", "length_s", "endTime", timed.alias("_timed"), life.alias("lifetime"))
-    stats = tagged.groupBy("cohort").agg(
-        F.count(F.lit(1)).alias("wards"),
-        F.sum(F.col("_timed").cast("long")).alias("timed_wards"),
-        F.avg("lifetime").alias("mean_lifetime"),
-        F.max("lifetime").alias("max_lifetime"),
+    # One table of wards per cohort and lifetime (NULL for untimed wards) gives every statistic;
+    # the median comes from running counts along the sorted lifetimes.
+    freq = tagged.groupBy("cohort", "lifetime").agg(
+        F.count(F.lit(1)).alias("_n"),
         F.sum((F.col("_timed") & (F.col("endTime") > F.col("length_s"))).cast("long")).alias("_outlive"),
     )
-    freq = tagged.filter("_timed").groupBy("cohort", "lifetime").agg(F.count(F.lit(1)).alias("n"))
-    median = weighted_median(freq, ["cohort"], "lifetime").withColumnRenamed("median", "median_lifetime")
-    joined = stats.join(median, "cohort", "left")
-    return joined.select(
+    timed_n = F.when(F.col("lifetime").isNotNull(), F.col("_n")).otherwise(0)
+    upto = Window.partitionBy("cohort").orderBy(F.col("lifetime").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    running = freq.select(
+        "*",
+        F.sum(timed_n).over(upto).alias("_c"),
+        F.sum(timed_n).over(Window.partitionBy("cohort")).alias("_timed_total"),
+    )
+    lo = F.floor((F.col("_timed_total") + 1) / 2)
+    hi = F.floor(F.col("_timed_total") / 2) + 1
+
+    def covers(pos):
+        return F.col("lifetime").isNotNull() & (F.col("_c") - F.col("_n") < pos) & (pos <= F.col("_c"))
+
+    stats = running.groupBy("cohort").agg(
+        F.sum("_n").alias("wards"),
+        F.sum(timed_n).cast("long").alias("timed_wards"),
+        (F.sum(F.col("_n") * F.col("lifetime")) / F.sum(timed_n)).alias("mean_lifetime"),
+        ((F.max(F.when(covers(lo), F.col("lifetime"))) + F.max(F.when(covers(hi), F.col("lifetime")))) / 2.0)
+        .alias("median_lifetime"),
+        F.max("lifetime").alias("max_lifetime"),
+        F.sum("_outlive").alias("_outlive"),
+    )
+    return stats.select(
         "cohort",
         "wards",
         "timed_wards",
