@@ -3,6 +3,8 @@ and a match-length regression scored on held-out matches."""
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
@@ -10,7 +12,7 @@ from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, Ve
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,33 +25,49 @@ from arenastat.sources.tables import read_match_log
 # ---- ward hotspots: k-means on map positions, all cohorts at once ---------------
 
 
-def _nearest(points: DataFrame, centroids: DataFrame) -> DataFrame:
-    """Each point with the index of its nearest centroid of the same cohort (ties to the lowest index)."""
-    joined = points.join(F.broadcast(centroids), "cohort", "inner")
-    dists = F.transform("_centres", lambda c: F.pow(c["cx"] - F.col("x"), 2) + F.pow(c["cy"] - F.col("y"), 2))
-    return joined.select(
+def _centres_by_cohort(centres: dict) -> Column:
+    """The centres as a literal map from cohort to its centres in cluster order."""
+    per_cohort: dict = {}
+    for (cohort, _), xy in sorted(centres.items()):
+        per_cohort.setdefault(cohort, []).append(xy)
+    parts = []
+    for cohort, xys in per_cohort.items():
+        parts.append(F.lit(cohort))
+        parts.append(F.array(*[F.struct(F.lit(float(x)).alias("cx"), F.lit(float(y)).alias("cy")) for x, y in xys]))
+    return F.create_map(*parts)
+
+
+def _nearest(points: DataFrame, centres: dict) -> DataFrame:
+    """Each point with the index of its nearest centre of the same cohort (ties to the lowest index).
+
+    The centres (at most ``k`` per cohort) travel inside the plan as a literal
+    map, so assigning needs no join, broadcast or extra job.
+    """
+    mine = F.try_element_at(_centres_by_cohort(centres), F.col("cohort"))
+    dists = F.transform(mine, lambda c: F.pow(c["cx"] - F.col("x"), 2) + F.pow(c["cy"] - F.col("y"), 2))
+    return points.filter(mine.isNotNull()).select(
         "cohort", "match_id", "x", "y",
         (F.array_position(dists, F.array_min(dists)) - 1).cast("int").alias("cluster"),
     )
 
 
-def _as_arrays(centres: DataFrame) -> DataFrame:
-    return centres.groupBy("cohort").agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("cluster", "cx", "cy"))),
-            lambda c: F.struct(c["cx"].alias("cx"), c["cy"].alias("cy")),
-        ).alias("_centres")
-    )
+CENTRE_SCHEMA = "cohort string, cluster int, cx double, cy double"
 
 
-def hotspot_clusters(m: DataFrame, k: int = 8, max_iter: int = 20, tol: float = 1.0) -> DataFrame:
+def hotspot_clusters(
+    m: DataFrame, k: int = 8, max_iter: int = 30, tol: float = 5.0, seed_cell: int = 1000
+) -> DataFrame:
     """Group each cohort's ward positions into ``k`` hotspots by Lloyd's iterations.
 
-    Initial centres are ``k`` distinct positions per cohort chosen by a hash, so
-    the result is repeatable. Each iteration assigns every ward to its nearest
-    centre (centres are a tiny broadcast table) and moves each centre to the
-    mean of its wards; a centre that loses all wards stays where it was. The
-    centre table is checkpointed each round so the plan does not grow.
+    The initial centres are the mean positions of each cohort's ``k`` densest
+    ``seed_cell``-unit map squares (ties by square), so the result is repeatable
+    and the centres start on real hotspots, which needs few iterations. Each iteration is one distributed pass over the
+    cached positions: every ward is assigned to its nearest centre and each
+    centre moves to the mean of its wards, combined map-side; a centre that
+    loses all wards stays where it was. Only the centres (at most ``k`` per
+    cohort) return to the driver between passes, so the plan does not grow
+    with the iterations. Iterations stop once no centre moves more than ``tol``
+    map units.
     """
     spark = m.sparkSession
     wards = cohort_wards(m).select(
@@ -58,33 +76,35 @@ def hotspot_clusters(m: DataFrame, k: int = 8, max_iter: int = 20, tol: float =
     points = wards.filter(
         F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y")
     ).persist()
-    seeds = points.select("cohort", "x", "y").distinct()
-    pick = Window.partitionBy("cohort").orderBy(F.xxhash64("x", "y"), "x", "y")
-    centres = (
-        seeds.withColumn("cluster", (F.row_number().over(pick) - 1).cast("int"))
-        .filter(F.col("cluster") < k)
-        .select("cohort", "cluster", F.col("x").alias("cx"), F.col("y").alias("cy"))
-        .checkpoint()
-    )
     try:
+        squares = points.groupBy(
+            "cohort",
+            F.floor(F.col("x") / seed_cell).alias("_sx"),
+            F.floor(F.col("y") / seed_cell).alias("_sy"),
+        ).agg(F.count(F.lit(1)).alias("_n"), F.avg("x").alias("cx"), F.avg("y").alias("cy"))
+        densest = Window.partitionBy("cohort").orderBy(F.col("_n").desc(), "_sx", "_sy")
+        initial = (
+            squares.withColumn("cluster", (F.row_number().over(densest) - 1).cast("int"))
+            .filter(F.col("cluster") < k)
+            .select("cohort", "cluster", "cx", "cy")
+        )
+        centres = {(r.cohort, r.cluster): (r.cx, r.cy) for r in initial.collect()}
         for _ in range(max_iter):
-            assigned = _nearest(points, _as_arrays(centres))
-            means = assigned.groupBy("cohort", "cluster").agg(F.avg("x").alias("nx"), F.avg("y").alias("ny"))
-            moved = centres.join(means, ["cohort", "cluster"], "left").select(
-                "cohort", "cluster",
-                F.coalesce("nx", "cx").alias("cx"), F.coalesce("ny", "cy").alias("cy"),
-                F.sqrt(F.pow(F.coalesce("nx", "cx") - F.col("cx"), 2)
-                       + F.pow(F.coalesce("ny", "cy") - F.col("cy"), 2)).alias("_shift"),
-            ).checkpoint()
-            shift = moved.agg(F.max("_shift")).first()[0]
-            centres = moved.drop("_shift")
-            if shift is None or shift <= tol:
+            means = _nearest(points, centres).groupBy("cohort", "cluster").agg(
+                F.avg("x").alias("nx"), F.avg("y").alias("ny")
+            )
+            moved = dict(centres)
+            for r in means.collect():
+                moved[(r.cohort, r.cluster)] = (r.nx, r.ny)
+            shift = max((math.dist(centres[key], moved[key]) for key in centres), default=0.0)
+            centres = moved
+            if shift <= tol:
                 break
-        final = _nearest(points, _as_arrays(centres))
-        stats = final.groupBy("cohort", "cluster").agg(
+        table = spark.createDataFrame([(c, i, x, y) for (c, i), (x, y) in centres.items()], CENTRE_SCHEMA)
+        stats = _nearest(points, centres).groupBy("cohort", "cluster").agg(
             F.count(F.lit(1)).alias("wards"), F.countDistinct("match_id").alias("matches")
         )
-        out = centres.join(stats, ["cohort", "cluster"], "inner")
+        out = stats.join(F.broadcast(table), ["cohort", "cluster"], "inner")
         share = F.col("wards") / F.sum("wards").over(Window.partitionBy("cohort"))
         result = out.select(
             "cohort", "cluster", F.col("cx").alias("center_x"), F.col("cy").alias("center_y"),
