@@ -25,27 +25,30 @@ from arenastat.sources.tables import read_match_log
 # ---- ward hotspots: k-means on map positions, all cohorts at once ---------------
 
 
-def _centres_by_cohort(centres: dict) -> Column:
-    """The centres as a literal map from cohort to its centres in cluster order."""
+def _centre_table(spark: SparkSession, centres: dict) -> DataFrame:
+    """The centres as an inline table, one row per cohort with its centres in cluster order.
+
+    An inline table is planned as a local relation: broadcasting it runs no
+    job, and the generated code of the assignment pass stays the same from one
+    iteration to the next, so it is compiled once.
+    """
     per_cohort: dict = {}
     for (cohort, _), xy in sorted(centres.items()):
         per_cohort.setdefault(cohort, []).append(xy)
-    parts = []
-    for cohort, xys in per_cohort.items():
-        parts.append(F.lit(cohort))
-        parts.append(F.array(*[F.struct(F.lit(float(x)).alias("cx"), F.lit(float(y)).alias("cy")) for x, y in xys]))
-    return F.create_map(*parts)
-
-
-def _nearest(points: DataFrame, centres: dict) -> DataFrame:
-    """Each point with the index of its nearest centre of the same cohort (ties to the lowest index).
-
-    The centres (at most ``k`` per cohort) travel inside the plan as a literal
-    map, so assigning needs no join, broadcast or extra job.
-    """
-    mine = F.try_element_at(_centres_by_cohort(centres), F.col("cohort"))
-    dists = F.transform(mine, lambda c: F.pow(c["cx"] - F.col("x"), 2) + F.pow(c["cy"] - F.col("y"), 2))
-    return points.filter(mine.isNotNull()).select(
+    args: dict = {}
+    rows = []
+    for i, (cohort, xys) in enumerate(per_cohort.items()):
+        args[f"c{i}"] = cohort
+        points = ", ".join(f"named_struct('cx', {float(x)!r}D, 'cy', {float(y)!r}D)" for x, y in xys)
+        rows.append(f"(:c{i}, array({points}))")
+    return spark.sql(f"SELECT * FROM VALUES {', '.join(rows)} AS t(cohort, _centres)", args=args)
+
+
+def _nearest(points: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each point with the index of its nearest centre of the same cohort (ties to the lowest index)."""
+    joined = points.join(F.broadcast(centres), "cohort", "inner")
+    dists = F.transform("_centres", lambda c: F.pow(c["cx"] - F.col("x"), 2) + F.pow(c["cy"] - F.col("y"), 2))
+    return joined.select(
         "cohort", "match_id", "x", "y",
         (F.array_position(dists, F.array_min(dists)) - 1).cast("int").alias("cluster"),
     )
@@ -90,7 +93,7 @@ def hotspot_clusters(
         )
         centres = {(r.cohort, r.cluster): (r.cx, r.cy) for r in initial.collect()}
         for _ in range(max_iter):
-            means = _nearest(points, centres).groupBy("cohort", "cluster").agg(
+            means = _nearest(points, _centre_table(spark, centres)).groupBy("cohort", "cluster").agg(
                 F.avg("x").alias("nx"), F.avg("y").alias("ny")
             )
             moved = dict(centres)
@@ -101,7 +104,7 @@ def hotspot_clusters(
             if shift <= tol:
                 break
         table = spark.createDataFrame([(c, i, x, y) for (c, i), (x, y) in centres.items()], CENTRE_SCHEMA)
-        stats = _nearest(points, centres).groupBy("cohort", "cluster").agg(
+        stats = _nearest(points, _centre_table(spark, centres)).groupBy("cohort", "cluster").agg(
             F.count(F.lit(1)).alias("wards"), F.countDistinct("match_id").alias("matches")
         )
         out = stats.join(F.broadcast(table), ["cohort", "cluster"], "inner")
@@ -187,8 +190,8 @@ def length_training_rows(m: DataFrame) -> DataFrame:
     return rows.withColumn("held_out", holdout)
 
 
-def length_model_pipeline() -> Pipeline:
-    """Region and queue one-hot, picks and bans as bags of champions, then a ridge regression."""
+def length_features() -> Pipeline:
+    """Region and queue one-hot, picks and bans as bags of champions, assembled into ``features``."""
     return Pipeline(
         stages=[
             StringIndexer(inputCols=["region", "queue_type"], outputCols=["_ri", "_qi"], handleInvalid="keep"),
@@ -196,11 +199,19 @@ def length_model_pipeline() -> Pipeline:
             CountVectorizer(inputCol="picks", outputCol="_pv", minDF=1.0),
             CountVectorizer(inputCol="bans", outputCol="_bv", minDF=1.0),
             VectorAssembler(inputCols=["_rv", "_qv", "_pv", "_bv"], outputCol="features"),
-            LinearRegression(featuresCol="features", labelCol="length", regParam=0.1, elasticNetParam=0.0),
         ]
     )
 
 
+def length_model_pipeline() -> Pipeline:
+    """The features followed by a ridge regression of the length."""
+    return Pipeline(stages=[*length_features().getStages(), _regression()])
+
+
+def _regression() -> LinearRegression:
+    return LinearRegression(featuresCol="features", labelCol="length", regParam=0.1, elasticNetParam=0.0)
+
+
 # Ridge penalties tried; the one with the lowest validation error is kept.
 REG_PARAMS = (1.0, 30.0, 300.0, 3000.0)
 
@@ -208,22 +219,30 @@ REG_PARAMS = (1.0, 30.0, 300.0, 3000.0)
 def score_length_model(m: DataFrame, seed: int = 11) -> DataFrame:
     """Fit on the training matches and return the held-out matches with predicted length.
 
-    The ridge penalty is chosen on a validation split of the training matches
-    only; the held-out matches are used for scoring alone.
+    The feature vocabulary is learnt from the training matches once; the ridge
+    penalty is then chosen on a validation split of the training matches only
+    (candidate fits run in parallel), and the held-out matches are used for
+    scoring alone.
     """
     rows = length_training_rows(m).checkpoint()
-    pipeline = length_model_pipeline()
-    regression = pipeline.getStages()[-1]
-    grid = ParamGridBuilder().addGrid(regression.regParam, list(REG_PARAMS)).build()
-    tuner = TrainValidationSplit(
-        estimator=pipeline,
-        estimatorParamMaps=grid,
-        evaluator=RegressionEvaluator(labelCol="length", metricName="rmse"),
-        trainRatio=0.8,
-        seed=seed,
-    )
-    model = tuner.fit(rows.filter(~F.col("held_out"))).bestModel
-    scored = model.transform(rows.filter("held_out"))
+    train = rows.filter(~F.col("held_out"))
+    features = length_features().fit(train)
+    train_x = features.transform(train).select("features", "length").persist()
+    try:
+        regression = _regression()
+        grid = ParamGridBuilder().addGrid(regression.regParam, list(REG_PARAMS)).build()
+        tuner = TrainValidationSplit(
+            estimator=regression,
+            estimatorParamMaps=grid,
+            evaluator=RegressionEvaluator(labelCol="length", metricName="rmse"),
+            trainRatio=0.8,
+            seed=seed,
+            parallelism=len(REG_PARAMS),
+        )
+        model = tuner.fit(train_x).bestModel
+        scored = model.transform(features.transform(rows.filter("held_out"))).checkpoint()
+    finally:
+        train_x.unpersist()
     return scored.select(
         "match_id", "region", "queue_type", "length", F.col("prediction").alias("predicted_length"),
         (F.col("prediction") - F.col("length")).alias("error"),

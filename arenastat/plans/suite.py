@@ -4,6 +4,7 @@ exporting histograms for charting tools."""
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -33,21 +34,27 @@ ANALYSES: tuple[Analysis, ...] = (
 )
 
 
-def run_suite(spark: SparkSession, m: DataFrame, out: str) -> DataFrame:
+def run_suite(spark: SparkSession, m: DataFrame, out: str, parallel: int = 4) -> DataFrame:
     """Write every analysis to ``out/<analysis>`` and report the rows each holds.
 
     The needed columns of ``m`` are read once and kept (memory, spilling to
-    disk); a lost executor's share is recomputed from the source. Each output
-    is marked complete by its committer only when fully written, and the first
-    failing analysis stops the run.
+    disk); a lost executor's share is recomputed from the source. The nine
+    analyses then run as concurrent Spark jobs (``parallel`` at a time) over
+    that copy. Each output is marked complete by its committer only when fully
+    written; a failing analysis fails the run.
     """
     shared = m.select(*SUITE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def run(item: Analysis) -> tuple[str, int]:
+        name, analysis, export = item
+        path = f"{out.rstrip('/')}/{name}"
+        export(analysis(shared), path)
+        return name, spark.read.text(path).count()
+
     try:
-        counts = []
-        for name, analysis, export in ANALYSES:
-            path = f"{out.rstrip('/')}/{name}"
-            export(analysis(shared), path)
-            counts.append((name, spark.read.text(path).count()))
+        shared.count()
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            counts = list(pool.map(run, ANALYSES))
     finally:
         shared.unpersist()
     return spark.createDataFrame(counts, "analysis string, rows bigint")
@@ -66,9 +73,16 @@ HISTOGRAM_EXPORTS = (
 
 
 def export_histograms(m: DataFrame, out: str) -> None:
-    """Write the three activity histograms as tab-separated folders below ``out``."""
-    for name, _, histogram, export in HISTOGRAM_EXPORTS:
-        export(histogram(m), f"{out.rstrip('/')}/{name}")
+    """Write the three activity histograms as tab-separated folders below ``out``.
+
+    The needed columns are read once and kept while the three exports run.
+    """
+    shared = m.select("region", "queue_type", "length", "end_time").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name, _, histogram, export in HISTOGRAM_EXPORTS:
+            export(histogram(shared), f"{out.rstrip('/')}/{name}")
+    finally:
+        shared.unpersist()
 
 
 def read_histograms(spark: SparkSession, out: str) -> DataFrame:

@@ -17,7 +17,7 @@ from arenastat.operators.dedupe import PRESENCE_TIE_BREAK, TIE_BREAK
 from arenastat.plans.activity import daily_pick_counts_from, duration_histogram, running_totals
 from arenastat.plans.common import in_continents, with_start
 from arenastat.plans.feed import base_rows, feed_rows, merge_rows
-from arenastat.sources.feed import accepted_rows, parse_feed, rejected_lines
+from arenastat.sources.feed import accepted_rows, parsed_lines, rejected_lines
 from arenastat.sources.tables import MATCH_SCHEMA
 from arenastat.sources.versioned import read_latest_version, version_path
 
@@ -217,7 +217,7 @@ def start_feed_ingest(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_feed(batch).checkpoint()
+        parsed = parsed_lines(batch)
         accepted_rows(parsed).write.mode("overwrite").parquet(f"{changes.rstrip('/')}/batch_id={batch_id}")
         rejected_lines(parsed).write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/batch_id={batch_id}")
 
