@@ -16,7 +16,7 @@ from arenastat import functions as AF
 from arenastat.operators.histograms import frequency
 from arenastat.operators.running import carried_running_totals
 from arenastat.operators.unnest import explode_bans, explode_picks, explode_wards
-from arenastat.plans.reference_sql import with_matches
+from arenastat.plans.duckdb_sql import with_matches
 from arenastat.plans.common import in_cohorts, in_continents, in_game_types, with_length, with_start
 from arenastat.sources.tables import read_match_log
 from arenastat.sources.tsv import tsv_line, write_lines, write_tsv

@@ -22,7 +22,7 @@ from arenastat.plans.activity import (
     running_totals,
 )
 from arenastat.plans.common import in_cohorts, with_start
-from arenastat.plans.reference_sql import with_matches
+from arenastat.plans.duckdb_sql import with_matches
 from arenastat.sources.scratch import scratch_dir
 from arenastat.sources.tables import read_match_log, read_table
 from arenastat.sources.tsv import read_tsv, write_tsv
@@ -135,16 +135,17 @@ def pick_ban_rates(m: DataFrame) -> DataFrame:
     )
 
 
-def picks_by_patch(m: DataFrame, calendar: DataFrame, by_cohort: bool) -> DataFrame:
-    """Picks per (cohort,) patch and champion over deduplicated matches with a usable local start."""
-    cols = ["region", "queue_type", "length", "end_time", "champion_ids"]
-    latest = latest_matches(m, cols)
+def picks_by_patch(m: DataFrame, calendar: DataFrame, by_cohort: bool, bans: bool = False) -> DataFrame:
+    """Picks (or bans) per (cohort,) patch and champion over deduplicated matches with a usable local start."""
+    source = "banned_champions" if bans else "champion_ids"
+    latest = latest_matches(m, ["region", "queue_type", "length", "end_time", source])
     if by_cohort:
         latest = in_cohorts(latest)
     dated = assign_patch(with_start(latest), "start_date", calendar)
     groups = (["cohort"] if by_cohort else []) + ["patch_version", "patch_order"]
-    picks = explode_picks(dated.select(*groups, "champion_ids"), keep=groups)
-    return frequency(picks, groups, "champion_id", "picks")
+    unnest = explode_bans if bans else explode_picks
+    rows = unnest(dated.select(*groups, source), keep=groups)
+    return frequency(rows, groups, "champion_id", "bans" if bans else "picks")
 
 
 def share_by_patch(m: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -153,6 +154,39 @@ def share_by_patch(m: DataFrame, calendar: DataFrame) -> DataFrame:
     return shared.select("cohort", "patch_version", "champion_id", "picks", "share")
 
 
+def ban_share_by_patch_from(m: DataFrame, calendar: DataFrame) -> DataFrame:
+    counts = picks_by_patch(m, calendar, by_cohort=True, bans=True)
+    shared = with_share(counts, ["cohort", "patch_version"], n="bans")
+    return shared.select("cohort", "patch_version", "champion_id", "bans", "share")
+
+
+def release_uptake(m: DataFrame, roster: DataFrame, window_days: int = 14) -> DataFrame:
+    """How fast roster champions with a release date are taken up, per cohort.
+
+    Over deduplicated cohort matches with a local start: the first local date
+    a champion was picked, the days from its release to that date, its picks in
+    the ``window_days`` days starting on the release date, and all its picks.
+    """
+    latest = in_cohorts(latest_matches(m, ["region", "queue_type", "length", "end_time", "champion_ids"]))
+    started = with_start(latest).select("cohort", "start_date", "champion_ids")
+    picks = explode_picks(started, keep=["cohort", "start_date"])
+    released = roster.filter(F.col("released_on").isNotNull()).select("champion_id", "champion_name", "released_on")
+    joined = picks.join(F.broadcast(released), "champion_id", "inner")
+    early = (F.col("start_date") >= F.col("released_on")) & (
+        F.col("start_date") < F.date_add("released_on", window_days)
+    )
+    out = joined.groupBy("cohort", "champion_id", "champion_name", "released_on").agg(
+        F.min("start_date").alias("first_pick_date"),
+        F.sum(early.cast("long")).alias("early_picks"),
+        F.count(F.lit(1)).alias("picks"),
+    )
+    return out.select(
+        "cohort", "champion_id", "champion_name", "released_on", "first_pick_date",
+        F.datediff("first_pick_date", "released_on").alias("days_to_first_pick"),
+        "early_picks", "picks",
+    )
+
+
 def rank_changes(m: DataFrame, calendar: DataFrame) -> DataFrame:
     """Rank by picks per patch (ties share a rank) and the move since the previous calendar patch."""
     counts = picks_by_patch(m, calendar, by_cohort=False)
@@ -249,6 +283,16 @@ def champion_share_by_patch(spark: SparkSession, tables: str) -> DataFrame:
     return share_by_patch(read_match_log(spark, tables), read_table(spark, tables, "patch_calendar"))
 
 
+def ban_share_by_patch(spark: SparkSession, tables: str) -> DataFrame:
+    """Each champion's share of bans within each patch, per cohort."""
+    return ban_share_by_patch_from(read_match_log(spark, tables), read_table(spark, tables, "patch_calendar"))
+
+
+def champion_release_uptake(spark: SparkSession, tables: str) -> DataFrame:
+    """Days from release to first pick, and picks in the first two weeks, of roster champions per cohort."""
+    return release_uptake(read_match_log(spark, tables), read_table(spark, tables, "champion_roster"))
+
+
 def champion_rank_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Pick rank per patch and its change since the previous patch."""
     return rank_changes(read_match_log(spark, tables), read_table(spark, tables, "patch_calendar"))
@@ -411,6 +455,33 @@ SELECT cohort, patch_version, champion_id, picks, picks / sum(picks) OVER (PARTI
 FROM cnt
 """, latest=True)
 
+BAN_SHARE_BY_PATCH_SQL = with_matches("""
+WITH cal AS (SELECT patch_version, released_on, lead(released_on) OVER (ORDER BY released_on) AS next_on
+             FROM patch_calendar),
+pm AS (SELECT ls.cohort, ls.banned_champions, cal.patch_version FROM ls JOIN cal
+       ON ls.start_date >= cal.released_on AND (cal.next_on IS NULL OR ls.start_date < cal.next_on)
+       WHERE ls.cohort IS NOT NULL),
+b AS (SELECT cohort, patch_version, c AS champion_id
+      FROM (SELECT cohort, patch_version, unnest(banned_champions).championID AS c FROM pm) WHERE c IS NOT NULL),
+cnt AS (SELECT cohort, patch_version, champion_id, count(*) AS bans FROM b GROUP BY ALL)
+SELECT cohort, patch_version, champion_id, bans, bans / sum(bans) OVER (PARTITION BY cohort, patch_version) AS share
+FROM cnt
+""", latest=True)
+
+CHAMPION_RELEASE_UPTAKE_SQL = with_matches("""
+WITH p AS (SELECT cohort, start_date, c AS champion_id
+           FROM (SELECT cohort, start_date, unnest(champion_ids) AS c FROM ls WHERE cohort IS NOT NULL)
+           WHERE c IS NOT NULL)
+SELECT p.cohort, p.champion_id, r.champion_name, r.released_on, min(p.start_date) AS first_pick_date,
+  CAST(datediff('day', r.released_on, min(p.start_date)) AS INTEGER) AS days_to_first_pick,
+  CAST(sum(CASE WHEN p.start_date >= r.released_on AND p.start_date < r.released_on + INTERVAL 14 DAY
+           THEN 1 ELSE 0 END) AS BIGINT) AS early_picks,
+  count(*) AS picks
+FROM p JOIN champion_roster r USING (champion_id)
+WHERE r.released_on IS NOT NULL
+GROUP BY p.cohort, p.champion_id, r.champion_name, r.released_on
+""", latest=True)
+
 CHAMPION_RANK_CHANGES_SQL = with_matches("WITH " + _PATCHED.lstrip() + """,
 cnt AS (SELECT patch_version, patch_order, champion_id, count(*) AS picks FROM pp GROUP BY ALL),
 rk AS (SELECT *, CAST(rank() OVER (PARTITION BY patch_version ORDER BY picks DESC) AS INTEGER) AS pick_rank FROM cnt)

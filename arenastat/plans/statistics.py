@@ -24,7 +24,7 @@ from arenastat.operators.histograms import frequency
 from arenastat.operators.patches import assign_patch, patch_periods
 from arenastat.plans.activity import duration_histogram, hour_of_day_histogram, hour_of_week_histogram
 from arenastat.plans.common import in_cohorts, in_continents, in_game_types, with_length, with_local_start, with_start
-from arenastat.plans.reference_sql import ks_sql, with_matches
+from arenastat.plans.duckdb_sql import ks_sql, with_matches
 from arenastat.sources.tables import read_match_log, read_table
 
 def with_start_labels(m: DataFrame) -> DataFrame:

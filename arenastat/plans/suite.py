@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenastat.plans import activity as A
-from arenastat.plans.reference_sql import with_matches
+from arenastat.plans.duckdb_sql import with_matches
 from arenastat.sources.scratch import scratch_dir
 from arenastat.sources.tables import read_match_log
 from arenastat.sources.tsv import read_tsv

@@ -14,7 +14,7 @@ from arenastat.operators.dedupe import latest_stored
 from arenastat.operators.histograms import with_share
 from arenastat.operators.unnest import explode_wards
 from arenastat.plans.common import in_cohorts
-from arenastat.plans.reference_sql import with_matches
+from arenastat.plans.duckdb_sql import with_matches
 from arenastat.sources.tables import read_match_log
 
 GRID_CELL = 500
