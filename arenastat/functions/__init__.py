@@ -16,6 +16,7 @@ from arenastat.functions.parsing import (
     length_number,
     length_seconds,
     match_fraction,
+    parse_series_date,
     round_half_up,
     start_local,
     utc_offset_minutes,
@@ -34,6 +35,7 @@ __all__ = [
     "length_number",
     "length_seconds",
     "match_fraction",
+    "parse_series_date",
     "region_group",
     "round_half_up",
     "start_local",

@@ -104,3 +104,8 @@ def hour_of_week(ts: str | Column) -> Column:
     """24 * weekday + hour of a local timestamp, Monday 00:00 being 0 and Sunday 23:00 167."""
     t = _col(ts)
     return F.weekday(t) * 24 + F.hour(t)
+
+
+def parse_series_date(c: str | Column) -> Column:
+    """``yyyy-MM-dd`` text (as written in exported series) back to a DATE."""
+    return F.to_date(_col(c), "yyyy-MM-dd")

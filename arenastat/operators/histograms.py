@@ -33,6 +33,13 @@ def to_percent(share: str = "share") -> "F.Column":
     return F.col(share) * F.lit(100.0)
 
 
+def sort_histogram(h: DataFrame, groups: Sequence[str], by: str, ascending: bool = True) -> DataFrame:
+    """Order a frequency table by group, then by ``by`` (a bin or a count), then by the other columns."""
+    key = F.col(by).asc() if ascending else F.col(by).desc()
+    rest = [c for c in h.columns if c not in (*groups, by)]
+    return h.orderBy(*groups, key, *rest)
+
+
 def fill_missing_bins(
     h: DataFrame, groups: Sequence[str], x: str, start: int, stop: int, n: str = "n"
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from arenastat.operators.histograms import frequency
 from arenastat.operators.running import carried_running_totals
 from arenastat.operators.unnest import explode_bans, explode_picks, explode_wards
 from arenastat.plans.duckdb_sql import with_matches
-from arenastat.plans.common import in_cohorts, in_continents, in_game_types, with_length, with_start
+from arenastat.plans.common import filter_queue, in_cohorts, in_continents, in_game_types, with_length, with_start
 from arenastat.sources.tables import read_match_log
 from arenastat.sources.tsv import tsv_line, write_lines, write_tsv
 
@@ -52,7 +52,7 @@ def longest_by_region(m: DataFrame) -> DataFrame:
 
 def queue_pick_counts_from(m: DataFrame, queue: str = config.PICK_COUNT_QUEUE) -> DataFrame:
     """Picks per champion in one queue, all regions: ``(champion_id, n)``."""
-    picks = explode_picks(m.filter(F.col("queue_type") == queue).select("champion_ids"), keep=[])
+    picks = explode_picks(filter_queue(m, queue).select("champion_ids"), keep=[])
     return frequency(picks, [], "champion_id")
 
 
@@ -110,32 +110,35 @@ def distinct_end_times_from(m: DataFrame) -> DataFrame:
 
 def export_durations(h: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One folder per cohort of ``minutes TAB n`` lines."""
-    write_tsv(h, path, ["minutes", "n"], ["cohort"], mode)
+    write_tsv(h, path, ["minutes", "n"], ["cohort"], mode, order_by=["minutes"])
 
 
 def export_hour_of_day(h: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One folder per continent of ``HH TAB n`` lines, the hour as two digits."""
-    write_tsv(h, path, [F.lpad(F.col("hour").cast("string"), 2, "0"), "n"], ["continent"], mode)
+    write_tsv(h, path, [F.lpad(F.col("hour").cast("string"), 2, "0"), "n"], ["continent"], mode, order_by=["hour"])
 
 
 def export_hour_of_week(h: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One folder per continent of ``hour_of_week TAB n`` lines."""
-    write_tsv(h, path, ["hour_of_week", "n"], ["continent"], mode)
+    write_tsv(h, path, ["hour_of_week", "n"], ["continent"], mode, order_by=["hour_of_week"])
 
 
 def export_longest(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One folder per game type of ``region TAB max_length`` lines."""
-    write_tsv(df, path, ["region", "max_length"], ["game_type"], mode)
+    write_tsv(df, path, ["region", "max_length"], ["game_type"], mode, order_by=["region"])
 
 
 def export_queue_picks(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Headerless ``champion_id TAB n`` lines."""
-    write_tsv(df, path, ["champion_id", "n"], [], mode)
+    write_tsv(df, path, ["champion_id", "n"], [], mode, order_by=["champion_id"])
 
 
 def export_running_totals(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One folder per cohort of ``yyyy-MM-dd TAB champion_id TAB n`` lines."""
-    write_tsv(df, path, [F.date_format("date", "yyyy-MM-dd"), "champion_id", "n"], ["cohort"], mode)
+    write_tsv(
+        df, path, [F.date_format("date", "yyyy-MM-dd"), "champion_id", "n"], ["cohort"], mode,
+        order_by=["date", "champion_id"],
+    )
 
 
 def ward_position_line(df: DataFrame) -> DataFrame:
@@ -143,17 +146,18 @@ def ward_position_line(df: DataFrame) -> DataFrame:
     key = F.concat_ws(" ", F.coalesce(F.col("start_frac").cast("string"), F.lit("")),
                       F.coalesce(F.col("end_frac").cast("string"), F.lit("")))
     value = F.array_join(F.transform("positions", lambda p: F.concat_ws(" ", p["x"], p["y"])), " ")
-    return df.select("cohort", F.concat_ws("\t", key, value).alias("line"))
+    return df.select("cohort", "start_frac", "end_frac", F.concat_ws("\t", key, value).alias("line"))
 
 
 def export_ward_positions(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One folder per cohort of ``start end TAB x y x y ...`` lines."""
-    write_lines(ward_position_line(df), path, F.col("line"), ["cohort"], mode)
+    lines = ward_position_line(df)
+    write_lines(lines, path, F.col("line"), ["cohort"], mode, order_by=["start_frac", "end_frac"])
 
 
 def export_end_times(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Headerless ``end_time TAB 1`` lines."""
-    write_lines(df, path, tsv_line("end_time", "marker"), [], mode)
+    write_lines(df, path, tsv_line("end_time", "marker"), [], mode, order_by=["end_time"])
 
 
 # ---- queries over a tables folder -----------------------------------------

@@ -40,13 +40,21 @@ def shares_by_date(totals: DataFrame) -> DataFrame:
     return with_share(totals, ["cohort", "date"])
 
 
+def restrict_to_roster(df: DataFrame, roster: DataFrame) -> DataFrame:
+    """Rows whose ``champion_id`` is on the roster (exact text); the roster is a broadcast dimension."""
+    return df.join(F.broadcast(roster.select("champion_id").distinct()), "champion_id", "left_semi")
+
+
+def with_champion_names(df: DataFrame, roster: DataFrame) -> DataFrame:
+    """Add ``champion_name`` from the roster; an id not on the roster gets NULL."""
+    return df.join(F.broadcast(roster.select("champion_id", "champion_name")), "champion_id", "left")
+
+
 def roster_trend(totals: DataFrame, roster: DataFrame) -> DataFrame:
     """Shares of running totals taken over all champions, then kept for roster champions with names."""
     shared = shares_by_date(totals)
-    names = roster.select("champion_id", "champion_name")
-    return shared.join(names, "champion_id", "inner").select(
-        "cohort", "date", "champion_id", "champion_name", to_percent("share").alias("percent")
-    )
+    named = with_champion_names(restrict_to_roster(shared, roster), roster)
+    return named.select("cohort", "date", "champion_id", "champion_name", to_percent("share").alias("percent"))
 
 
 def mark_patch_dates(trends: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -62,6 +70,11 @@ def champion_series(running: DataFrame) -> DataFrame:
     return shares_by_date(running).select("cohort", "champion_id", "date", "share")
 
 
+def champion_series_for(series: DataFrame, champion_id: str) -> DataFrame:
+    """One champion's series: ``(cohort, date, share)``."""
+    return series.filter(F.col("champion_id") == champion_id).select("cohort", "date", "share")
+
+
 def export_champion_series(series: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One folder per cohort and champion of ``yyyy-MM-dd TAB share`` lines.
 
@@ -80,13 +93,12 @@ def read_champion_series(spark: SparkSession, path: str, roster: DataFrame) -> D
     The roster is matched against the folder names, so only the series of
     roster champions are listed and read (partition pruning).
     """
-    series = read_tsv(spark, path, SERIES_SCHEMA)
-    names = roster.select("champion_id", "champion_name")
-    return series.join(names, "champion_id", "inner").select(
+    series = restrict_to_roster(read_tsv(spark, path, SERIES_SCHEMA), roster)
+    return with_champion_names(series, roster).select(
         "cohort",
         "champion_id",
         "champion_name",
-        F.to_date("date_text", "yyyy-MM-dd").alias("date"),
+        AF.parse_series_date("date_text").alias("date"),
         "share",
     )
 

@@ -13,6 +13,16 @@ CONTINENT_REGIONS = tuple(r for members in config.CONTINENTS.values() for r in m
 GAME_QUEUES = tuple(config.GAME_TYPES.values())
 
 
+def filter_region_group(m: DataFrame, group: str) -> DataFrame:
+    """Rows whose region is exactly one of the group's server codes (``rich_english`` or ``poor_nonenglish``)."""
+    return m.filter(F.col("region").isin(*config.REGION_GROUPS[group]))
+
+
+def filter_queue(m: DataFrame, queue: str) -> DataFrame:
+    """Rows whose queue text equals ``queue`` exactly."""
+    return m.filter(F.col("queue_type") == queue)
+
+
 def in_cohorts(m: DataFrame) -> DataFrame:
     """Rows of the four cohorts, with ``cohort``. Filters are on the raw columns so they reach the scan."""
     return m.filter(F.col("region").isin(*COHORT_REGIONS) & F.col("queue_type").isin(*GAME_QUEUES)).withColumn(

@@ -3,6 +3,7 @@
 from arenastat.sources.tables import (
     MATCH_JSON_SCHEMA,
     MATCH_SCHEMA,
+    parse_matches,
     read_match_log,
     read_matches_json,
     read_table,
@@ -13,6 +14,7 @@ from arenastat.sources.scratch import scratch_dir
 __all__ = [
     "MATCH_JSON_SCHEMA",
     "MATCH_SCHEMA",
+    "parse_matches",
     "read_match_log",
     "read_matches_json",
     "read_table",

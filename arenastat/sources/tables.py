@@ -8,6 +8,7 @@ schema so that no inference pass runs over the data.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WARD_FRAME = T.StructType(
@@ -62,6 +63,17 @@ def read_match_log(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "match_log").select(*MATCH_COLUMNS)
 
 
+def parse_matches(df: DataFrame, column: str = "value") -> DataFrame:
+    """Parse a column of match JSON text into the match fields, keeping the other columns.
+
+    Note that parsing from a column rewrites numeric text of JSON numbers
+    (``12.50`` becomes ``"12.5"``); compare coordinates as numbers.
+    """
+    others = [c for c in df.columns if c != column]
+    parsed = df.select(*others, F.from_json(F.col(column), MATCH_JSON_SCHEMA).alias("_m"))
+    return parsed.select(*others, *[F.col(f"_m.{f.name}").alias(f.name) for f in MATCH_JSON_SCHEMA.fields])
+
+
 def read_matches_json(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """Read match JSON lines below ``path``, nested folders included.
 
