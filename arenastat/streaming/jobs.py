@@ -173,19 +173,24 @@ def start_first_seen_matches(
     presence = list(PRESENCE_TIE_BREAK)
 
     def first_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Defined here so that it is shipped to Python workers by value.
+        # Defined here so that it is shipped to Python workers by value. The key's
+        # rows arrive in Arrow chunks; only the best row so far is kept, so memory
+        # stays bounded however many copies one match has.
         if state.exists:
             for _ in batches:
                 pass
             return
-        rows = pd.concat(list(batches), ignore_index=True)
         flags = [f"_has_{c}" for c in presence]
-        for c, f in zip(presence, flags):
-            rows[f] = rows[c].notna()
         order = ["ingested_at", "source_file", *tie_break, *flags]
-        first = rows.sort_values(order, kind="stable", na_position="first").head(1).drop(columns=flags)
-        state.update((True,))
-        yield first
+        best = None
+        for chunk in batches:
+            candidates = chunk if best is None else pd.concat([best, chunk], ignore_index=True)
+            for c, f in zip(presence, flags):
+                candidates[f] = candidates[c].notna()
+            best = candidates.sort_values(order, kind="stable", na_position="first").head(1).drop(columns=flags)
+        if best is not None:
+            state.update((True,))
+            yield best
 
     stream = file_stream(spark, source, MATCH_SCHEMA, files_per_batch)
     flat = stream.select(*[F.to_json(c).alias(c) if c in _NESTED else F.col(c) for c in stream.columns])
