@@ -40,8 +40,11 @@ def round_half_up(v: Column) -> Column:
 
 
 def duration_minutes(length: str | Column) -> Column:
-    """Seconds to the nearest minute, half minutes rounding up: floor(length/60 + 0.5)."""
-    return round_half_up(_col(length) / F.lit(60.0)).cast("int")
+    """Seconds to the nearest minute, half minutes rounding up: floor(length/60 + 0.5).
+
+    A value beyond the integer range gives NULL instead of failing the job.
+    """
+    return round_half_up(_col(length) / F.lit(60.0)).try_cast("int")
 
 
 def match_fraction(t: str | Column, length: str | Column) -> Column:

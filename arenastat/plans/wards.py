@@ -59,8 +59,8 @@ def density_grid(m: DataFrame, cell: int = GRID_CELL) -> DataFrame:
     cells = wards.select(
         "cohort",
         "match_id",
-        F.floor(F.col("_x") / cell).cast("int").alias("cell_x"),
-        F.floor(F.col("_y") / cell).cast("int").alias("cell_y"),
+        F.floor(F.col("_x") / cell).try_cast("int").alias("cell_x"),
+        F.floor(F.col("_y") / cell).try_cast("int").alias("cell_y"),
     )
     per_match = cells.groupBy("cohort", "cell_x", "cell_y", "match_id").agg(F.count(F.lit(1)).alias("_w"))
     return per_match.groupBy("cohort", "cell_x", "cell_y").agg(
@@ -118,7 +118,7 @@ def lifetime_summary(m: DataFrame) -> DataFrame:
 def timing_profile(m: DataFrame) -> DataFrame:
     """Wards per tenth of match length at placement (10 for after the end), with shares, per cohort."""
     wards = cohort_wards(m).filter((F.col("length_s") > 0) & F.col("startTime").isNotNull())
-    decile = F.least(F.floor(F.col("startTime") / F.col("length_s") * 10), F.lit(10)).cast("int")
+    decile = F.least(F.floor(F.col("startTime") / F.col("length_s") * 10), F.lit(10)).try_cast("int")
     counts = wards.groupBy("cohort", decile.alias("decile")).agg(F.count(F.lit(1)).alias("wards"))
     return with_share(counts, ["cohort"], n="wards").select("cohort", "decile", "wards", "share")
 

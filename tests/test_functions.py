@@ -88,3 +88,8 @@ def test_labels(spark):
         (None, "SA", "other"),
         (None, None, "other"),
     ]
+
+
+def test_out_of_range_minutes_give_null(spark):
+    df = spark.createDataFrame([(1.0e300,), (float("inf"),), (-1.0e300,)], "v double")
+    assert [r.m for r in df.select(AF.duration_minutes("v").alias("m")).collect()] == [None, None, None]
