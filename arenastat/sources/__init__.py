@@ -7,6 +7,7 @@ from arenastat.sources.tables import (
     read_match_log,
     read_matches_json,
     read_table,
+    write_table,
 )
 from arenastat.sources.tsv import read_tsv, write_lines, write_tsv
 from arenastat.sources.scratch import scratch_dir
@@ -21,5 +22,6 @@ __all__ = [
     "read_tsv",
     "scratch_dir",
     "write_lines",
+    "write_table",
     "write_tsv",
 ]

@@ -86,3 +86,8 @@ def read_matches_json(spark: SparkSession, path: str, strict: bool = True) -> Da
         .option("mode", "FAILFAST" if strict else "PERMISSIVE")
         .json(path)
     )
+
+
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a result as a Parquet table (refusing to overwrite by default); the committer marks it complete."""
+    df.write.mode(mode).parquet(path)
