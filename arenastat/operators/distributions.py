@@ -168,3 +168,39 @@ def weighted_median(freq: DataFrame, groups: Sequence[str], x: str, n: str = "n"
         F.max(F.when(covers(lo), F.col(x))).alias("_lo"), F.max(F.when(covers(hi), F.col(x))).alias("_hi")
     )
     return picked.select(*groups, ((F.col("_lo") + F.col("_hi")) / 2.0).cast("double").alias("median"))
+
+
+def bucketed_median(freq: DataFrame, groups: Sequence[str], x: str, width: float, n: str = "n") -> DataFrame:
+    """Exact median per group of a frequency table, with every sorted window bounded.
+
+    A coarse pass over ``width``-wide bins finds, per group, the bins holding
+    the middle ranks; the exact values are then ranked only inside those bins.
+    Neither step puts all of a group's values into one task: the first sorts
+    bins (a range divided by ``width``), the second the values of one bin.
+    ``freq`` is read three times, so pass a materialized (checkpointed) table.
+    """
+    g = list(groups)
+    pos = freq.filter((F.col(n) > 0) & F.col(x).isNotNull())
+    binned = pos.withColumn("_bin", F.floor(F.col(x) / F.lit(float(width))))
+    coarse = binned.groupBy(*g, "_bin").agg(F.sum(n).alias("_bn"))
+    upto = Window.partitionBy(*g).orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = coarse.select(
+        *g, "_bin", "_bn", F.sum("_bn").over(upto).alias("_c"), F.sum("_bn").over(Window.partitionBy(*g)).alias("_N")
+    )
+    targets = ranked.select(
+        *g,
+        "_bin",
+        (F.col("_c") - F.col("_bn")).alias("_before"),
+        F.explode(
+            F.array(
+                F.struct(F.lit("lo").alias("_side"), F.floor((F.col("_N") + 1) / 2).alias("_p")),
+                F.struct(F.lit("hi").alias("_side"), (F.floor(F.col("_N") / 2) + 1).alias("_p")),
+            )
+        ).alias("_t"),
+    ).filter((F.col("_c") - F.col("_bn") < F.col("_t._p")) & (F.col("_t._p") <= F.col("_c")))
+    targets = targets.select(*g, "_bin", F.col("_t._side").alias("_side"), (F.col("_t._p") - F.col("_before")).alias("_k"))
+    inside = binned.join(F.broadcast(targets), [*g, "_bin"], "inner")
+    within = Window.partitionBy(*g, "_side").orderBy(x).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    located = inside.select(*g, "_side", "_k", x, n, F.sum(n).over(within).alias("_c"))
+    picked = located.filter((F.col("_c") - F.col(n) < F.col("_k")) & (F.col("_k") <= F.col("_c")))
+    return picked.groupBy(*g).agg(F.avg(x).cast("double").alias("median"))

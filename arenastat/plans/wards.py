@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from arenastat import functions as AF
 from arenastat.operators.dedupe import latest_stored
+from arenastat.operators.distributions import bucketed_median
 from arenastat.operators.histograms import with_share
 from arenastat.operators.unnest import explode_wards
 from arenastat.plans.common import in_cohorts
@@ -18,6 +19,8 @@ from arenastat.plans.duckdb_sql import with_matches
 from arenastat.sources.tables import read_match_log
 
 GRID_CELL = 500
+# Width of the coarse bins through which the exact median lifetime is found.
+LIFETIME_BIN_SECONDS = 1.0
 
 
 def _finite_number(c: str) -> F.Column:
@@ -74,36 +77,24 @@ def lifetime_summary(m: DataFrame) -> DataFrame:
     timed = F.col("startTime").isNotNull() & F.col("endTime").isNotNull()
     life = F.when(timed, F.col("endTime") - F.col("startTime"))
     tagged = wards.select("cohort", "length_s", "endTime", timed.alias("_timed"), life.alias("lifetime"))
-    # One table of wards per cohort and lifetime (NULL for untimed wards) gives every statistic;
-    # the median comes from running counts along the sorted lifetimes.
+    # One table of wards per cohort and lifetime (NULL for untimed wards) gives every
+    # statistic. It holds one row per distinct lifetime, a number set by the time
+    # resolution rather than by the number of wards, and is written once because
+    # the median reads it again.
     freq = tagged.groupBy("cohort", "lifetime").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum((F.col("_timed") & (F.col("endTime") > F.col("length_s"))).cast("long")).alias("_outlive"),
-    )
+    ).checkpoint()
     timed_n = F.when(F.col("lifetime").isNotNull(), F.col("_n")).otherwise(0)
-    upto = Window.partitionBy("cohort").orderBy(F.col("lifetime").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    running = freq.select(
-        "*",
-        F.sum(timed_n).over(upto).alias("_c"),
-        F.sum(timed_n).over(Window.partitionBy("cohort")).alias("_timed_total"),
-    )
-    lo = F.floor((F.col("_timed_total") + 1) / 2)
-    hi = F.floor(F.col("_timed_total") / 2) + 1
-
-    def covers(pos):
-        return F.col("lifetime").isNotNull() & (F.col("_c") - F.col("_n") < pos) & (pos <= F.col("_c"))
-
-    stats = running.groupBy("cohort").agg(
+    totals = freq.groupBy("cohort").agg(
         F.sum("_n").alias("wards"),
         F.sum(timed_n).cast("long").alias("timed_wards"),
-        (F.sum(F.col("_n") * F.col("lifetime")) / F.sum(timed_n)).alias("mean_lifetime"),
-        ((F.max(F.when(covers(lo), F.col("lifetime"))) + F.max(F.when(covers(hi), F.col("lifetime")))) / 2.0)
-        .alias("median_lifetime"),
+        F.try_divide(F.sum(F.col("_n") * F.col("lifetime")), F.sum(timed_n).cast("double")).alias("mean_lifetime"),
         F.max("lifetime").alias("max_lifetime"),
         F.sum("_outlive").alias("_outlive"),
     )
+    median = bucketed_median(freq, ["cohort"], "lifetime", LIFETIME_BIN_SECONDS, n="_n")
+    stats = totals.join(median.withColumnRenamed("median", "median_lifetime"), "cohort", "left")
     return stats.select(
         "cohort",
         "wards",

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from arenastat.operators.distributions import (
+    bucketed_median,
     empirical_cdf,
     ks_p_value,
     ks_two_sample,
@@ -102,11 +103,13 @@ def test_weighted_equals_expanded(spark, a, b):
     h = spark.createDataFrame(rows, SCHEMA)
     summ = {r.g: r for r in weighted_summary(h, ["g"], "x").collect()}
     med = {r.g: r.median for r in weighted_median(h, ["g"], "x").collect()}
+    coarse = {r.g: r.median for r in bucketed_median(h, ["g"], "x", width=3.0).collect()}
     for g, sample in (("a", a), ("b", b)):
         r = summ[g]
         assert r.n == len(sample)
         assert r.median == pytest.approx(float(np.median(sample)))
         assert med[g] == pytest.approx(float(np.median(sample)))
+        assert coarse[g] == pytest.approx(float(np.median(sample)))
         assert r.mean == pytest.approx(float(np.mean(sample)))
         assert (r.min, r.max) == (min(sample), max(sample))
         if len(sample) > 1:
