@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from arenastat import functions as AF
 from arenastat.operators.dedupe import latest_stored
 from arenastat.operators.histograms import frequency, to_percent, with_share
-from arenastat.operators.patches import assign_patch, patch_periods
+from arenastat.operators.patches import assign_patch
 from arenastat.operators.unnest import explode_bans, explode_picks
 from arenastat.plans.activity import (
     daily_ban_counts_from,

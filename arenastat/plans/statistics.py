@@ -10,17 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenastat import config
+from arenastat import functions as AF
+from arenastat.operators.dedupe import latest_stored
 from arenastat.operators.distributions import empirical_cdf, ks_two_sample, pairs_frame, weighted_summary
 from arenastat.operators.histograms import (
     fill_missing_bins,
-    frequency_totals,
+    frequency,
     repeat_by_frequency,
     to_percent,
     with_share,
 )
-from arenastat import functions as AF
-from arenastat.operators.dedupe import latest_stored
-from arenastat.operators.histograms import frequency
 from arenastat.operators.patches import assign_patch, patch_periods
 from arenastat.plans.activity import duration_histogram, hour_of_day_histogram, hour_of_week_histogram
 from arenastat.plans.common import in_cohorts, in_continents, in_game_types, with_length, with_local_start, with_start
