@@ -251,6 +251,60 @@ def pair_cooccurrence(m: DataFrame) -> DataFrame:
     return exploded.groupBy("cohort", "champion_a", "champion_b").agg(F.count(F.lit(1)).alias("matches"))
 
 
+def pair_lift(m: DataFrame) -> DataFrame:
+    """How much more often two champions are picked together than if picks were independent.
+
+    Per cohort pair: matches holding both, matches holding each, the cohort's
+    matches, and ``lift = both * matches / (a * b)``. One pass over the
+    deduplicated matches counts pairs, single champions and matches together;
+    that count table (bounded by the roster squared) is written once and read
+    three times.
+    """
+    latest = in_cohorts(latest_matches(m, ["region", "queue_type", "champion_ids"]))
+    ids = F.array_sort(F.array_distinct(F.filter("champion_ids", lambda c: c.isNotNull())))
+    per_match = latest.select("cohort", F.coalesce(ids, F.array().cast("array<string>")).alias("_ids"))
+    none = F.lit(None).cast("string")
+    pairs = F.flatten(
+        F.transform(
+            "_ids",
+            lambda a, i: F.transform(
+                F.slice("_ids", i + 2, F.greatest(F.size("_ids") - i - 1, F.lit(0))),
+                lambda b: F.struct(a.alias("a"), b.alias("b")),
+            ),
+        )
+    )
+    singles = F.transform("_ids", lambda a: F.struct(a.alias("a"), none.alias("b")))
+    match = F.array(F.struct(none.alias("a"), none.alias("b")))
+    counts = (
+        per_match.select("cohort", F.inline(F.concat(pairs, singles, match)))
+        .groupBy("cohort", "a", "b")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint()
+    )
+    both = counts.filter(F.col("b").isNotNull())
+    single = counts.filter(F.col("a").isNotNull() & F.col("b").isNull())
+    total = counts.filter(F.col("a").isNull()).select("cohort", F.col("n").alias("cohort_matches"))
+    with_a = both.join(
+        F.broadcast(single.select("cohort", "a", F.col("n").alias("matches_a"))), ["cohort", "a"], "inner"
+    )
+    with_b = with_a.join(
+        F.broadcast(single.select("cohort", F.col("a").alias("b"), F.col("n").alias("matches_b"))),
+        ["cohort", "b"],
+        "inner",
+    )
+    out = with_b.join(F.broadcast(total), "cohort", "inner")
+    return out.select(
+        "cohort",
+        F.col("a").alias("champion_a"),
+        F.col("b").alias("champion_b"),
+        F.col("n").alias("matches"),
+        "matches_a",
+        "matches_b",
+        "cohort_matches",
+        (F.col("n") * F.col("cohort_matches") / (F.col("matches_a") * F.col("matches_b"))).alias("lift"),
+    )
+
+
 def pick_rows_from(m: DataFrame) -> DataFrame:
     """One row per non-null pick with its 1-based slot, region, queue and cohort (NULL outside cohorts)."""
     base = m.select("match_id", "region", "queue_type", "champion_ids")
@@ -320,6 +374,11 @@ def champion_pair_cooccurrence(spark: SparkSession, tables: str) -> DataFrame:
     return pair_cooccurrence(read_match_log(spark, tables))
 
 
+def champion_pair_lift(spark: SparkSession, tables: str) -> DataFrame:
+    """Per cohort pair of champions, how much more often they are picked together than independently."""
+    return pair_lift(read_match_log(spark, tables))
+
+
 def pick_rows(spark: SparkSession, tables: str) -> DataFrame:
     """One row per champion pick."""
     return pick_rows_from(read_match_log(spark, tables))
@@ -523,6 +582,21 @@ FROM ids a JOIN ids b ON a.cohort = b.cohort AND a.match_id = b.match_id AND a.c
 GROUP BY ALL
 """, latest=True)
 
+CHAMPION_PAIR_LIFT_SQL = with_matches("""
+WITH lc AS (SELECT * FROM latest WHERE cohort IS NOT NULL),
+total AS (SELECT cohort, count(*) AS cohort_matches FROM lc GROUP BY cohort),
+ids AS (SELECT DISTINCT cohort, match_id, c FROM (SELECT cohort, match_id, unnest(champion_ids) AS c FROM lc)
+        WHERE c IS NOT NULL),
+single AS (SELECT cohort, c, count(*) AS n FROM ids GROUP BY ALL),
+pairs AS (SELECT a.cohort, a.c AS champion_a, b.c AS champion_b, count(*) AS matches
+          FROM ids a JOIN ids b ON a.cohort = b.cohort AND a.match_id = b.match_id AND a.c < b.c GROUP BY ALL)
+SELECT p.cohort, p.champion_a, p.champion_b, p.matches, sa.n AS matches_a, sb.n AS matches_b, t.cohort_matches,
+       p.matches * t.cohort_matches / (sa.n * sb.n) AS lift
+FROM pairs p JOIN single sa ON sa.cohort = p.cohort AND sa.c = p.champion_a
+JOIN single sb ON sb.cohort = p.cohort AND sb.c = p.champion_b
+JOIN total t ON t.cohort = p.cohort
+""", latest=True)
+
 PICK_ROWS_SQL = """
 SELECT match_id, CAST(slot AS INTEGER) AS slot, champion_id, region, queue_type,
   CASE WHEN queue_type = '7' THEN 'ranked' WHEN queue_type = '14' THEN 'unranked' END || '_' ||

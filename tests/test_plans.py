@@ -43,6 +43,7 @@ def test_partial_aggregation_before_shuffle(spark, sf001):
         champions.champion_rank_changes,
         champions.observed_champions,
         champions.champion_pair_cooccurrence,
+        champions.champion_pair_lift,
         quality.match_quality_report,
         quality.arrival_lateness_profile,
         quality.duplicate_match_report,
@@ -63,6 +64,7 @@ def test_match_log_is_scanned_once(spark, sf001, query):
         statistics.duration_by_patch,
         champions.champion_trends,
         champions.champion_pair_cooccurrence,
+        champions.champion_pair_lift,
         quality.match_quality_report,
         quality.dedupe_matches,
         wards.ward_lifetime_summary,
