@@ -37,13 +37,16 @@ ANALYSES: tuple[Analysis, ...] = (
 def run_suite(spark: SparkSession, m: DataFrame, out: str, parallel: int = 4) -> DataFrame:
     """Write every analysis to ``out/<analysis>`` and report the rows each holds.
 
-    The needed columns of ``m`` are read once and kept (memory, spilling to
-    disk); a lost executor's share is recomputed from the source. The nine
-    analyses then run as concurrent Spark jobs (``parallel`` at a time) over
-    that copy. Each output is marked complete by its committer only when fully
+    The needed columns of ``m`` are read once and written as a Parquet copy in
+    the session's shared checkpoint folder; the nine analyses then run as
+    concurrent Spark jobs (``parallel`` at a time) over that copy, each reading
+    only its own columns. A lost executor therefore never sends work back to the
+    source. Each output is marked complete by its committer only when fully
     written; a failing analysis fails the run.
     """
-    shared = m.select(*SUITE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    copy = scratch_dir(spark, "suite-input")
+    m.select(*SUITE_COLUMNS).write.parquet(copy)
+    shared = spark.read.parquet(copy)
 
     def run(item: Analysis) -> tuple[str, int]:
         name, analysis, export = item
@@ -51,12 +54,8 @@ def run_suite(spark: SparkSession, m: DataFrame, out: str, parallel: int = 4) ->
         export(analysis(shared), path)
         return name, spark.read.text(path).count()
 
-    try:
-        shared.count()
-        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            counts = list(pool.map(run, ANALYSES))
-    finally:
-        shared.unpersist()
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = list(pool.map(run, ANALYSES))
     return spark.createDataFrame(counts, "analysis string, rows bigint")
 
 
