@@ -162,8 +162,8 @@ def bootstrap_median_interval(
 
 # ---- match length regression ------------------------------------------------------
 
-# Share of matches held out for scoring, chosen by a hash of the match id.
-HOLDOUT_BUCKETS = 5
+# Share of matches held out for scoring.
+HOLDOUT_SHARE = 0.2
 
 
 def _category(c: str) -> F.Column:
@@ -171,8 +171,12 @@ def _category(c: str) -> F.Column:
     return F.when(F.coalesce(F.length(c), F.lit(0)) > 0, F.col(c)).otherwise(F.lit("(missing)"))
 
 
-def length_training_rows(m: DataFrame) -> DataFrame:
-    """Deduplicated matches with a positive, finite length, their features and their split."""
+def length_training_rows(m: DataFrame, seed: int = 17) -> DataFrame:
+    """Deduplicated matches with a positive, finite length, their features and their split.
+
+    About ``HOLDOUT_SHARE`` of the matches are held out by a seeded random draw;
+    callers checkpoint the rows so that the split is drawn once.
+    """
     latest = latest_stored(m, ["region", "queue_type", "length", "champion_ids", "banned_champions"])
     length = AF.length_seconds("length")
     rows = latest.select(
@@ -186,8 +190,7 @@ def length_training_rows(m: DataFrame) -> DataFrame:
         ).alias("bans"),
         length.alias("length"),
     ).filter((F.col("length") > 0) & (F.col("length") < F.lit(float("inf"))))
-    holdout = F.pmod(F.xxhash64("match_id"), F.lit(HOLDOUT_BUCKETS)) == 0
-    return rows.withColumn("held_out", holdout)
+    return rows.withColumn("held_out", F.rand(seed) < F.lit(HOLDOUT_SHARE))
 
 
 def length_features() -> Pipeline:
@@ -217,12 +220,12 @@ REG_PARAMS = (1.0, 30.0, 300.0, 3000.0)
 
 
 def score_length_model(m: DataFrame, seed: int = 11) -> DataFrame:
-    """Fit on the training matches and return the held-out matches with predicted length.
+    """Fit on the training matches and return every match with its predicted length.
 
     The feature vocabulary is learnt from the training matches once; the ridge
     penalty is then chosen on a validation split of the training matches only
-    (candidate fits run in parallel), and the held-out matches are used for
-    scoring alone.
+    (candidate fits run in parallel). ``held_out`` marks the matches the model
+    never saw, on which its accuracy is judged.
     """
     rows = length_training_rows(m).checkpoint()
     train = rows.filter(~F.col("held_out"))
@@ -240,12 +243,12 @@ def score_length_model(m: DataFrame, seed: int = 11) -> DataFrame:
             parallelism=len(REG_PARAMS),
         )
         model = tuner.fit(train_x).bestModel
-        scored = model.transform(features.transform(rows.filter("held_out"))).checkpoint()
+        scored = model.transform(features.transform(rows)).checkpoint()
     finally:
         train_x.unpersist()
     return scored.select(
         "match_id", "region", "queue_type", "length", F.col("prediction").alias("predicted_length"),
-        (F.col("prediction") - F.col("length")).alias("error"),
+        (F.col("prediction") - F.col("length")).alias("error"), "held_out",
     )
 
 
@@ -263,5 +266,5 @@ def duration_bootstrap_interval(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def match_length_model(spark: SparkSession, tables: str) -> DataFrame:
-    """Held-out matches with the length predicted from region, queue, picks and bans."""
+    """Every deduplicated match with the length predicted from region, queue, picks and bans, held-out ones flagged."""
     return score_length_model(read_match_log(spark, tables))

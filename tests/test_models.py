@@ -58,8 +58,10 @@ def test_bootstrap_interval_holds_the_median(spark, sf001):
 def test_length_model_beats_the_mean_on_held_out_matches(spark, sf001):
     m = read_match_log(spark, sf001)
     scored = models.score_length_model(m).toPandas()
-    train = models.length_training_rows(m).filter(~F.col("held_out")).agg(F.avg("length")).collect()[0][0]
-    rmse = float(np.sqrt((scored.error ** 2).mean()))
-    baseline = float(np.sqrt(((scored.length - train) ** 2).mean()))
-    assert len(scored) > 100
+    held = scored[scored.held_out]
+    train = scored[~scored.held_out].length.mean()
+    rmse = float(np.sqrt((held.error ** 2).mean()))
+    baseline = float(np.sqrt(((held.length - train) ** 2).mean()))
+    assert len(held) > 100 and len(scored) > len(held)
+    assert scored.match_id.is_unique
     assert rmse < baseline
