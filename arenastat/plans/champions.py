@@ -322,10 +322,14 @@ def ban_rows_from(m: DataFrame) -> DataFrame:
 # ---- queries over a tables folder -----------------------------------------
 
 
-def champion_trends(spark: SparkSession, tables: str) -> DataFrame:
-    """Roster champions' percentage of running pick totals by date and cohort, with names."""
-    running = running_totals(daily_pick_counts_from(read_match_log(spark, tables)))
-    return roster_trend(running, read_table(spark, tables, "champion_roster"))
+def champion_trends(spark: SparkSession, tables: str, cumulative: bool = True) -> DataFrame:
+    """Roster champions' percentage of running pick totals by date and cohort, with names.
+
+    With ``cumulative=False`` the shares are of each date's own picks instead.
+    """
+    daily = daily_pick_counts_from(read_match_log(spark, tables))
+    counts = running_totals(daily) if cumulative else daily
+    return roster_trend(counts, read_table(spark, tables, "champion_roster"))
 
 
 def ban_trends(spark: SparkSession, tables: str) -> DataFrame:

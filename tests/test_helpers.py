@@ -82,3 +82,12 @@ def test_sort_and_filters(spark):
     assert filter_region_group(m, "rich_english").count() == 1
     assert filter_queue(m, "9").count() == 0
     assert filter_queue(m, "7").filter(F.col("region") == "na").count() == 1
+
+
+def test_daily_trend_shares_sum_to_at_most_100(spark, sf001):
+    from arenastat.plans.champions import champion_trends
+
+    daily = champion_trends(spark, sf001, cumulative=False)
+    totals = daily.groupBy("cohort", "date").agg(F.sum("percent").alias("p")).collect()
+    assert totals and all(r.p <= 100.0 + 1e-9 for r in totals)
+    assert daily.count() < champion_trends(spark, sf001).count()
