@@ -121,9 +121,15 @@ def start_hourly_starts(
 
 
 def read_hourly_starts(spark: SparkSession, output: str) -> DataFrame:
+    """Starts per continent and local clock hour as of the last completed batch."""
     return read_latest_version(spark, output)
 
 
+def read_late_starts(spark: SparkSession, late_output: str) -> DataFrame:
+    """The rows set aside as stored too late, with their lateness in hours."""
+    return spark.read.parquet(late_output)
+
+
 # ---- running pick totals ---------------------------------------------------------
 
 
@@ -143,6 +149,7 @@ def start_running_pick_totals(
 
 
 def read_running_pick_totals(spark: SparkSession, output: str) -> DataFrame:
+    """Running pick totals as of the last completed batch."""
     return read_latest_version(spark, output)
 
 
@@ -205,6 +212,7 @@ def start_first_seen_matches(
 
 
 def read_first_seen_matches(spark: SparkSession, output: str) -> DataFrame:
+    """The first copies appended so far."""
     return spark.read.schema(MATCH_SCHEMA).parquet(output)
 
 
@@ -237,4 +245,5 @@ def read_ingested_matches(spark: SparkSession, match_log: DataFrame, changes: st
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    """Every rejected landing line applied so far, with its reason."""
     return spark.read.parquet(quarantine).drop("batch_id")

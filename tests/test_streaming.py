@@ -73,7 +73,7 @@ def test_hourly_starts_set_late_rows_aside(spark, sf0001, work):
     arrive_in_two_waves(m, ["ingested_at"], work,
                         lambda src: jobs.start_hourly_starts(spark, src, os.path.join(work, "ck"), out, late))
     counted = jobs.read_hourly_starts(spark, out).agg(F.sum("n")).collect()[0][0]
-    set_aside = spark.read.parquet(late).count()
+    set_aside = jobs.read_late_starts(spark, late).count()
     started = activity.hour_of_day_histogram(m).agg(F.sum("n")).collect()[0][0]
     assert counted + set_aside == started
     assert spark.read.parquet(late).filter("lateness_hours <= 48").count() == 0
