@@ -65,3 +65,16 @@ def test_length_model_beats_the_mean_on_held_out_matches(spark, sf001):
     assert len(held) > 100 and len(scored) > len(held)
     assert scored.match_id.is_unique
     assert rmse < baseline
+
+
+def test_hotspots_are_repeatable(spark, sf0001):
+    m = read_match_log(spark, sf0001)
+    first = sorted(map(tuple, models.hotspot_clusters(m, k=4).collect()))
+    again = sorted(map(tuple, models.hotspot_clusters(m, k=4).collect()))
+    assert first == again
+
+
+def test_bootstrap_is_repeatable(spark, sf0001):
+    a = sorted(map(tuple, models.duration_bootstrap_interval(spark, sf0001).collect()))
+    b = sorted(map(tuple, models.duration_bootstrap_interval(spark, sf0001).collect()))
+    assert a == b
