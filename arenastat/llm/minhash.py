@@ -207,6 +207,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """Drop every document that has a near duplicate with a smaller doc_id in its group, and repeated rows of one id.
+
+    Rows without doc_id stay.
+    """
+    groups = near_duplicates(docs).where("doc_id is not null").groupBy("doc_id")
+    marked = written(groups.agg(F.max("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1"), "dropped")
+    marks = marked.select(F.col("doc_id").alias("_id"), F.col("kept").alias("_kept"))
+    if marked.count() <= MOST_MEMBERS_SENT:
+        marks = F.broadcast(marks)
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("_id")).join(marks, "_id", "left")
+    repeated = rows.where("_kept").dropDuplicates(["_id"])
+    return rows.where("_kept is null").unionByName(repeated).select("row.*")
+
+
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicates(read_table(spark, tables, "documents"))
