@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arenastat.llm.components import written
 from arenastat.sources.tables import read_table
 
 # Rules (host and path, verdict). A rule holds for the host and its subdomains and for all paths that begin so.
@@ -65,14 +66,15 @@ def path_templates(pages: DataFrame) -> DataFrame:
     """The template tree of pages given as (host, segments, blocked), where blocked is 1, 0 or null (not known).
 
     Returns for each host and form of `segments` its template and the template's smoothed blocked share.
-    Works on one row per form, so a host with a large part of all pages adds few rows.
+    Works on one row per form, so a host with a large part of all pages adds few rows. Each level of the tree
+    is written out, as the next one reads it three times.
     """
     forms = pages.groupBy("host", "segments").agg(
         F.count("*").alias("pages"), F.count("blocked").alias("known"), F.sum(F.coalesce("blocked", F.lit(0))).alias("bad")
-    ).withColumn("node", F.lit("")).checkpoint()
+    ).withColumn("node", F.lit(""))
     for level in range(DEPTH + 1):
         here = F.coalesce(F.get("segments", F.lit(level)), F.lit(""))
-        forms = forms.withColumn("here", here)
+        forms = written(forms.withColumn("here", here), "paths")
         nodes = forms.groupBy("host", "node").agg(F.sum("pages").alias("node_pages"))
         frequent = (
             forms.groupBy("host", "node", "here").agg(F.sum("pages").alias("own")).join(nodes, ["host", "node"])
@@ -80,6 +82,7 @@ def path_templates(pages: DataFrame) -> DataFrame:
         )
         name = F.when(F.col("here") == "", "").when(F.col("fixed"), F.concat(F.lit("/"), "here")).otherwise("/*")
         forms = forms.join(frequent, ["host", "node", "here"], "left").withColumn("node", F.concat("node", name)).drop("here", "fixed")
+    forms = written(forms, "paths")
 
     sums = [F.sum(c).alias(c) for c in ("known", "bad")]
     templates = forms.groupBy("host", F.col("node").alias("template")).agg(*sums)
@@ -88,8 +91,9 @@ def path_templates(pages: DataFrame) -> DataFrame:
     pooled = templates.groupBy("host", "above").agg(F.try_divide(F.sum("bad"), F.sum("known")).alias("rate"))
     error = F.sqrt(F.try_divide(F.greatest(F.col("rate") * (1 - F.col("rate")), F.lit(0.01)), F.col("known")))
     alike = F.abs(F.try_divide("bad", "known") - F.col("rate")) <= ALIKE * error
-    merged = templates.join(pooled, ["host", "above"]).select(
-        "host", "template", "known", "bad", F.when(alike, F.concat(F.lit("like "), "above")).otherwise(F.col("template")).alias("group")
+    group = F.when(alike, F.concat(F.lit("like "), "above")).otherwise(F.col("template"))
+    merged = written(
+        templates.join(pooled, ["host", "above"]).select("host", "template", "known", "bad", group.alias("group")), "templates"
     )
     total = forms.agg(*sums).first()
     prior = (total.bad or 0) / total.known if total.known else 0.0
