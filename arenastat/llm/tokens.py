@@ -31,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
 # Pieces that a Python worker remembers with their ids, before it starts anew: bounds its memory.
-_PIECES_KEPT = 500_000
+_PIECES_KEPT = 100_000
 
 
 def read_vocabulary(path: str) -> dict[bytes, int]:
