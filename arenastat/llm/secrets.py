@@ -69,7 +69,7 @@ class MarkovRatio:
 
 
 def train(samples: DataFrame) -> MarkovRatio:
-    """Train on rows of (value, is_secret); each task counts pairs of characters and returns one small table."""
+    """Train on rows of (value, is_secret): each task counts pairs of characters, and Spark adds the counts up."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, _STATES**2), np.int64)
@@ -77,12 +77,14 @@ def train(samples: DataFrame) -> MarkovRatio:
             for value, secret in zip(part.column("value").to_pylist(), part.column("is_secret").to_pylist(), strict=True):
                 if value and secret is not None:
                     np.add.at(counts[int(secret)], _steps(value), 1)
-        yield pa.RecordBatch.from_pydict({"counts": pa.array([counts.tobytes()], pa.binary())})
-
-    total = np.zeros((2, _STATES**2), np.int64)
-    for row in samples.select("value", "is_secret").mapInArrow(count, "counts binary").toLocalIterator():
-        total += np.frombuffer(row.counts, np.int64).reshape(total.shape)
-    return MarkovRatio(total)
+        place = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"place": pa.array(place, pa.int64()), "n": pa.array(counts.ravel()[place], pa.int64())})
+
+    total = np.zeros(2 * _STATES**2, np.int64)
+    counted = samples.select("value", "is_secret").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
+    for row in counted.collect():  # at most one row for each pair of characters and label
+        total[row.place] = row.n
+    return MarkovRatio(total.reshape(2, -1))
 
 
 def labelled_samples(docs: DataFrame) -> DataFrame:
