@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 # Bytes of rows handled at once, unless a single row is longer.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
