@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 END_TIME_REGEX = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} [+-]\d{4}$"
 END_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss Z"
 
-# Lengths beyond this many seconds cannot be turned into milliseconds safely.
-_MAX_SECONDS = 1.0e12
+# Beyond this many seconds before a match's end, a timestamp cannot hold its start.
+_MAX_SECONDS = 9.2e12
 
 
 def _col(c: str | Column) -> Column:

@@ -20,27 +20,20 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
 
 # Columns that pick among copies still tied on storage time and file, so that
 # the kept copy is the same on every run: smallest values first, NULL first.
-# After them, a copy lacking picks, bans or ward data comes first.
+# After them, a copy lacking picks, bans or ward data comes first, if the caller reads those columns at all.
 TIE_BREAK = ("region", "queue_type", "map_id", "length", "end_time")
 PRESENCE_TIE_BREAK = ("champion_ids", "banned_champions", "data")
 STORAGE_KEYS = ("match_id", "ingested_at", "source_file")
 
 
-def _carry(df: DataFrame, columns: Sequence[str] | None) -> DataFrame:
-    """Keys, tie-break values and ``columns``; the presence flags are one boolean each."""
-    flags = [F.col(c).isNotNull().alias(f"_has_{c}") for c in PRESENCE_TIE_BREAK]
-    keep = list(dict.fromkeys([*STORAGE_KEYS, *TIE_BREAK, *(columns if columns is not None else df.columns)]))
-    return df.select(*keep, *flags)
-
-
-def _tie_break() -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in TIE_BREAK] + [
-        F.col(f"_has_{c}").asc() for c in PRESENCE_TIE_BREAK
-    ]
-
-
-def _drop_flags(df: DataFrame) -> DataFrame:
-    return df.drop(*[f"_has_{c}" for c in PRESENCE_TIE_BREAK])
+def _one_stored(df: DataFrame, columns: Sequence[str] | None, ingested: Column) -> DataFrame:
+    """One row per ``match_id``; only ``columns``, keys and tie-break values are read and shuffled."""
+    carried = df.columns if columns is None else columns
+    kept = df.select(*dict.fromkeys([*STORAGE_KEYS, *TIE_BREAK, *carried]))
+    present = [F.col(c).isNotNull().asc() for c in PRESENCE_TIE_BREAK if c in carried]
+    order = [ingested, F.col("source_file").asc(), *(F.col(c).asc_nulls_first() for c in TIE_BREAK), *present]
+    first = first_per_key(kept, ["match_id"], order)
+    return first if columns is not None else first.select(*df.columns)
 
 
 def latest_stored(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -48,13 +41,9 @@ def latest_stored(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 
     With ``columns``, only those (plus the keys) are carried through the shuffle.
     """
-    order = [F.col("ingested_at").desc(), F.col("source_file").asc(), *_tie_break()]
-    kept = _drop_flags(first_per_key(_carry(df, columns), ["match_id"], order))
-    return kept if columns is not None else kept.select(*df.columns)
+    return _one_stored(df, columns, F.col("ingested_at").desc())
 
 
 def earliest_stored(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``match_id``: the earliest ``ingested_at``, ties to the smallest ``source_file``."""
-    order = [F.col("ingested_at").asc(), F.col("source_file").asc(), *_tie_break()]
-    kept = _drop_flags(first_per_key(_carry(df, columns), ["match_id"], order))
-    return kept if columns is not None else kept.select(*df.columns)
+    return _one_stored(df, columns, F.col("ingested_at").asc())

@@ -17,9 +17,9 @@ def weighted_summary(h: DataFrame, groups: Sequence[str], x: str, n: str = "n")
 
     The median is the middle value, or the mean of the two middle values when
     the sample size is even. The standard deviation divides by ``n - 1`` and is
-    NULL for a single observation. Bins with no observations are ignored.
+    NULL for a single observation. Bins with no observations or without a value are ignored.
     """
-    pos = h.filter(F.col(n) > 0)
+    pos = h.filter((F.col(n) > 0) & F.col(x).isNotNull())
     w = Window.partitionBy(*groups)
     total = F.sum(n).over(w)
     mean = F.sum(F.col(n) * F.col(x)).over(w) / total

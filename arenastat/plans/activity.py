@@ -8,6 +8,8 @@ partial (map-side) before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from arenastat.operators.running import carried_running_totals
 from arenastat.operators.unnest import explode_bans, explode_picks, explode_wards
 from arenastat.plans.duckdb_sql import with_matches
 from arenastat.plans.common import filter_queue, in_cohorts, in_continents, in_game_types, with_length, with_start
+from arenastat.sources.scratch import scratch_dir, written
 from arenastat.sources.tables import read_match_log
 from arenastat.sources.tsv import tsv_line, write_lines, write_tsv
 
@@ -160,32 +163,45 @@ def export_end_times(df: DataFrame, path: str, mode: str = "errorifexists") -> N
     write_lines(df, path, tsv_line("end_time", "marker"), [], mode, order_by=["end_time"])
 
 
-# ---- queries over a tables folder -----------------------------------------
+def export_ward_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """One folder per cohort of ``start end TAB x y`` lines, one ward each; a NULL fraction writes as empty text."""
+    fractions = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("start_frac", "end_frac")]
+    write_lines(df, path, tsv_line(F.concat_ws(" ", *fractions), F.concat_ws(" ", "x", "y")), ["cohort"], mode)
+
+
+# ---- queries over a tables folder: each exports its result to ``out``, by default a new shared folder ----
+
 
+def _exported(result: DataFrame, export: Callable[[DataFrame, str], None], out: str | None) -> DataFrame:
+    """Compute a result once, export it and return its rows."""
+    rows = written(result, "result")
+    export(rows, out or scratch_dir(result.sparkSession, "export"))
+    return rows
 
-def game_durations_by_cohort(spark: SparkSession, tables: str) -> DataFrame:
+
+def game_durations_by_cohort(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Matches per rounded minute of length, for each of the four cohorts."""
-    return duration_histogram(read_match_log(spark, tables))
+    return _exported(duration_histogram(read_match_log(spark, tables)), export_durations, out)
 
 
-def start_hour_by_continent(spark: SparkSession, tables: str) -> DataFrame:
+def start_hour_by_continent(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Matches per local start hour of the day, North and South America."""
-    return hour_of_day_histogram(read_match_log(spark, tables))
+    return _exported(hour_of_day_histogram(read_match_log(spark, tables)), export_hour_of_day, out)
 
 
-def start_hour_of_week_by_continent(spark: SparkSession, tables: str) -> DataFrame:
+def start_hour_of_week_by_continent(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Matches per local start hour of the week, North and South America."""
-    return hour_of_week_histogram(read_match_log(spark, tables))
+    return _exported(hour_of_week_histogram(read_match_log(spark, tables)), export_hour_of_week, out)
 
 
-def longest_match_by_region(spark: SparkSession, tables: str) -> DataFrame:
+def longest_match_by_region(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Longest match in seconds per raw region, within ranked and within unranked play."""
-    return longest_by_region(read_match_log(spark, tables))
+    return _exported(longest_by_region(read_match_log(spark, tables)), export_longest, out)
 
 
-def queue_pick_counts(spark: SparkSession, tables: str) -> DataFrame:
+def queue_pick_counts(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Picks per champion in queue 9 across all regions."""
-    return queue_pick_counts_from(read_match_log(spark, tables))
+    return _exported(queue_pick_counts_from(read_match_log(spark, tables)), export_queue_picks, out)
 
 
 def daily_pick_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -198,24 +214,29 @@ def daily_ban_counts(spark: SparkSession, tables: str) -> DataFrame:
     return daily_ban_counts_from(read_match_log(spark, tables))
 
 
-def running_pick_totals(spark: SparkSession, tables: str) -> DataFrame:
+def running_pick_totals(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Running pick totals per champion by local start date, carried over idle dates, per cohort."""
-    return running_totals(daily_pick_counts(spark, tables))
+    return _exported(running_totals(daily_pick_counts(spark, tables)), export_running_totals, out)
 
 
-def running_ban_totals(spark: SparkSession, tables: str) -> DataFrame:
+def running_ban_totals(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Running ban totals per champion by local start date, carried over idle dates, per cohort."""
-    return running_totals(daily_ban_counts(spark, tables))
+    return _exported(running_totals(daily_ban_counts(spark, tables)), export_running_totals, out)
 
 
-def ward_positions_by_cohort(spark: SparkSession, tables: str) -> DataFrame:
+def ward_positions_by_cohort(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Ward positions grouped by start and end fraction of the match, per cohort."""
-    return ward_positions(read_match_log(spark, tables))
+    return _exported(ward_positions(read_match_log(spark, tables)), export_ward_positions, out)
+
+
+def ward_positions_long_export(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Every ward position of each cohort on its own row, so that no row grows with the number of wards."""
+    return _exported(ward_rows_in_cohorts(read_match_log(spark, tables)), export_ward_lines, out)
 
 
-def distinct_end_times(spark: SparkSession, tables: str) -> DataFrame:
+def distinct_end_times(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Distinct raw end time texts, each with marker 1."""
-    return distinct_end_times_from(read_match_log(spark, tables))
+    return _exported(distinct_end_times_from(read_match_log(spark, tables)), export_end_times, out)
 
 
 # ---- what each analysis returns, as DuckDB statements over the same tables ----
@@ -302,6 +323,15 @@ FROM w WHERE wf.x IS NOT NULL AND wf.y IS NOT NULL
 GROUP BY ALL
 """)
 
+WARD_POSITIONS_LONG_EXPORT_SQL = with_matches("""
+WITH w AS (SELECT cohort, len, unnest(data.wardFrames) AS wf FROM m WHERE cohort IS NOT NULL AND len IS NOT NULL)
+SELECT cohort,
+  floor(CASE WHEN len = 0 THEN NULL ELSE wf.startTime / len END * 1000 + 0.5) / 1000 AS start_frac,
+  floor(CASE WHEN len = 0 THEN NULL ELSE wf.endTime / len END * 1000 + 0.5) / 1000 AS end_frac,
+  wf.x AS x, wf.y AS y
+FROM w WHERE wf.x IS NOT NULL AND wf.y IS NOT NULL
+""")
+
 DISTINCT_END_TIMES_SQL = """
 SELECT DISTINCT end_time, 1 AS marker FROM match_log WHERE end_time IS NOT NULL
 """

@@ -23,7 +23,7 @@ from arenastat.plans.activity import (
 )
 from arenastat.plans.common import in_cohorts, with_start
 from arenastat.plans.duckdb_sql import with_matches
-from arenastat.sources.scratch import scratch_dir
+from arenastat.sources.scratch import scratch_dir, written
 from arenastat.sources.tables import read_match_log, read_table
 from arenastat.sources.tsv import read_tsv, write_tsv
 
@@ -419,15 +419,17 @@ def champion_buckets(spark: SparkSession, tables: str, k: int = 1) -> DataFrame:
     return bucket_roster(read_table(spark, tables, "champion_roster"), k)
 
 
-def champion_series_export(spark: SparkSession, tables: str) -> DataFrame:
-    """Each champion's daily share of running pick totals, per cohort (the rows each series folder holds)."""
-    return champion_series(running_totals(daily_pick_counts_from(read_match_log(spark, tables))))
+def champion_series_export(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
+    """Each champion's daily share of running pick totals, per cohort, exported to ``path`` (a new shared folder by default)."""
+    series = written(champion_series(running_totals(daily_pick_counts_from(read_match_log(spark, tables)))), "series")
+    export_champion_series(series, path or scratch_dir(spark, "champion-series"))
+    return series
 
 
 def champion_series_reload(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
     """Export the champion series to ``path`` (a new shared folder by default) and read back the roster's."""
     out = path or scratch_dir(spark, "champion-series")
-    export_champion_series(champion_series_export(spark, tables), out)
+    champion_series_export(spark, tables, out)
     return read_champion_series(spark, out, read_table(spark, tables, "champion_roster"))
 
 

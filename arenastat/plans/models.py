@@ -3,6 +3,7 @@ and a match-length regression scored on held-out matches."""
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
@@ -19,7 +20,8 @@ from pyspark.sql import types as T
 from arenastat import functions as AF
 from arenastat.operators.dedupe import latest_stored
 from arenastat.plans.activity import duration_histogram
-from arenastat.plans.wards import cohort_wards
+from arenastat.plans.wards import cohort_wards, finite_number
+from arenastat.sources.scratch import written
 from arenastat.sources.tables import read_match_log
 
 # ---- ward hotspots: k-means on map positions, all cohorts at once ---------------
@@ -49,7 +51,7 @@ def _nearest(points: DataFrame, centres: DataFrame) -> DataFrame:
     joined = points.join(F.broadcast(centres), "cohort", "inner")
     dists = F.transform("_centres", lambda c: F.pow(c["cx"] - F.col("x"), 2) + F.pow(c["cy"] - F.col("y"), 2))
     return joined.select(
-        "cohort", "match_id", "x", "y",
+        *points.columns,
         (F.array_position(dists, F.array_min(dists)) - 1).cast("int").alias("cluster"),
     )
 
@@ -58,63 +60,61 @@ CENTRE_SCHEMA = "cohort string, cluster int, cx double, cy double"
 
 
 def hotspot_clusters(
-    m: DataFrame, k: int = 8, max_iter: int = 30, tol: float = 5.0, seed_cell: int = 1000
+    m: DataFrame, k: int = 8, max_iter: int | None = None, tol: float = 5.0, seed_cell: int = 1000
 ) -> DataFrame:
     """Group each cohort's ward positions into ``k`` hotspots by Lloyd's iterations.
 
     The initial centres are the mean positions of each cohort's ``k`` densest
     ``seed_cell``-unit map squares (ties by square), so the result is repeatable
     and the centres start on real hotspots, which needs few iterations. Each iteration is one distributed pass over the
-    cached positions: every ward is assigned to its nearest centre and each
-    centre moves to the mean of its wards, combined map-side; a centre that
+    distinct positions, weighted by their wards: every position is assigned to its
+    nearest centre and each centre moves to the mean of its wards; a centre that
     loses all wards stays where it was. Only the centres (at most ``k`` per
     cohort) return to the driver between passes, so the plan does not grow
     with the iterations. Iterations stop once no centre moves more than ``tol``
-    map units.
+    map units, or after ``max_iter`` passes if that is given.
     """
     spark = m.sparkSession
-    wards = cohort_wards(m).select(
-        "cohort", "match_id", F.col("x").try_cast("double").alias("x"), F.col("y").try_cast("double").alias("y")
+    points = written(
+        cohort_wards(m).select("cohort", "match_id", finite_number("x").alias("x"), finite_number("y").alias("y")).dropna(
+            subset=["x", "y"]
+        ),
+        "ward-positions",
     )
-    points = wards.filter(
-        F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y")
-    ).persist()
-    try:
-        squares = points.groupBy(
-            "cohort",
-            F.floor(F.col("x") / seed_cell).alias("_sx"),
-            F.floor(F.col("y") / seed_cell).alias("_sy"),
-        ).agg(F.count(F.lit(1)).alias("_n"), F.avg("x").alias("cx"), F.avg("y").alias("cy"))
-        densest = Window.partitionBy("cohort").orderBy(F.col("_n").desc(), "_sx", "_sy")
-        initial = (
-            squares.withColumn("cluster", (F.row_number().over(densest) - 1).cast("int"))
-            .filter(F.col("cluster") < k)
-            .select("cohort", "cluster", "cx", "cy")
-        )
-        centres = {(r.cohort, r.cluster): (r.cx, r.cy) for r in initial.collect()}
-        for _ in range(max_iter):
-            means = _nearest(points, _centre_table(spark, centres)).groupBy("cohort", "cluster").agg(
-                F.avg("x").alias("nx"), F.avg("y").alias("ny")
-            )
-            moved = dict(centres)
-            for r in means.collect():
-                moved[(r.cohort, r.cluster)] = (r.nx, r.ny)
-            shift = max((math.dist(centres[key], moved[key]) for key in centres), default=0.0)
-            centres = moved
-            if shift <= tol:
-                break
-        table = spark.createDataFrame([(c, i, x, y) for (c, i), (x, y) in centres.items()], CENTRE_SCHEMA)
-        stats = _nearest(points, _centre_table(spark, centres)).groupBy("cohort", "cluster").agg(
-            F.count(F.lit(1)).alias("wards"), F.countDistinct("match_id").alias("matches")
-        )
-        out = stats.join(F.broadcast(table), ["cohort", "cluster"], "inner")
-        share = F.col("wards") / F.sum("wards").over(Window.partitionBy("cohort"))
-        result = out.select(
-            "cohort", "cluster", F.col("cx").alias("center_x"), F.col("cy").alias("center_y"),
-            "wards", "matches", share.alias("share"),
-        ).checkpoint()
-    finally:
-        points.unpersist()
+    spots = written(points.groupBy("cohort", "x", "y").agg(F.count(F.lit(1)).alias("n")), "ward-spots")
+    means = [(F.sum(F.col(c) * F.col("n")) / F.sum("n")).alias(f"c{c}") for c in ("x", "y")]
+    squares = spots.groupBy(
+        "cohort",
+        F.floor(F.col("x") / seed_cell).alias("_sx"),
+        F.floor(F.col("y") / seed_cell).alias("_sy"),
+    ).agg(F.sum("n").alias("_n"), *means)
+    densest = Window.partitionBy("cohort").orderBy(F.col("_n").desc(), "_sx", "_sy")
+    initial = (
+        squares.withColumn("cluster", (F.row_number().over(densest) - 1).cast("int"))
+        .filter(F.col("cluster") < k)
+        .select("cohort", "cluster", "cx", "cy")
+    )
+    centres = {(r.cohort, r.cluster): (r.cx, r.cy) for r in initial.collect()}
+    for _ in itertools.count() if max_iter is None else range(max_iter):
+        if not centres:
+            break
+        moved = dict(centres)
+        for r in _nearest(spots, _centre_table(spark, centres)).groupBy("cohort", "cluster").agg(*means).collect():
+            moved[(r.cohort, r.cluster)] = (r.cx, r.cy)
+        shift = max((math.dist(centres[key], moved[key]) for key in centres), default=0.0)
+        centres = moved
+        if shift <= tol:
+            break
+    table = spark.createDataFrame([(c, i, x, y) for (c, i), (x, y) in centres.items()], CENTRE_SCHEMA)
+    stats = _nearest(points, _centre_table(spark, centres)).groupBy("cohort", "cluster").agg(
+        F.count(F.lit(1)).alias("wards"), F.countDistinct("match_id").alias("matches")
+    )
+    out = stats.join(F.broadcast(table), ["cohort", "cluster"], "inner")
+    share = F.col("wards") / F.sum("wards").over(Window.partitionBy("cohort"))
+    result = out.select(
+        "cohort", "cluster", F.col("cx").alias("center_x"), F.col("cy").alias("center_y"),
+        "wards", "matches", share.alias("share"),
+    ).checkpoint()
     return result
 
 
@@ -174,8 +174,7 @@ def _category(c: str) -> F.Column:
 def length_training_rows(m: DataFrame, seed: int = 17) -> DataFrame:
     """Deduplicated matches with a positive, finite length, their features and their split.
 
-    About ``HOLDOUT_SHARE`` of the matches are held out by a seeded random draw;
-    callers checkpoint the rows so that the split is drawn once.
+    About ``HOLDOUT_SHARE`` of the matches are held out, chosen by a hash of their id.
     """
     latest = latest_stored(m, ["region", "queue_type", "length", "champion_ids", "banned_champions"])
     length = AF.length_seconds("length")
@@ -190,7 +189,11 @@ def length_training_rows(m: DataFrame, seed: int = 17) -> DataFrame:
         ).alias("bans"),
         length.alias("length"),
     ).filter((F.col("length") > 0) & (F.col("length") < F.lit(float("inf"))))
-    return rows.withColumn("held_out", F.rand(seed) < F.lit(HOLDOUT_SHARE))
+    return rows.withColumn("held_out", F.pmod(F.xxhash64(F.lit(seed), "match_id"), F.lit(10_000)) < 10_000 * HOLDOUT_SHARE)
+
+
+# The vocabularies hold every champion id that occurs.
+_ALL_IDS = 2**31 - 1
 
 
 def length_features() -> Pipeline:
@@ -199,20 +202,15 @@ def length_features() -> Pipeline:
         stages=[
             StringIndexer(inputCols=["region", "queue_type"], outputCols=["_ri", "_qi"], handleInvalid="keep"),
             OneHotEncoder(inputCols=["_ri", "_qi"], outputCols=["_rv", "_qv"], handleInvalid="keep"),
-            CountVectorizer(inputCol="picks", outputCol="_pv", minDF=1.0),
-            CountVectorizer(inputCol="bans", outputCol="_bv", minDF=1.0),
+            CountVectorizer(inputCol="picks", outputCol="_pv", minDF=1.0, vocabSize=_ALL_IDS),
+            CountVectorizer(inputCol="bans", outputCol="_bv", minDF=1.0, vocabSize=_ALL_IDS),
             VectorAssembler(inputCols=["_rv", "_qv", "_pv", "_bv"], outputCol="features"),
         ]
     )
 
 
-def length_model_pipeline() -> Pipeline:
-    """The features followed by a ridge regression of the length."""
-    return Pipeline(stages=[*length_features().getStages(), _regression()])
-
-
 def _regression() -> LinearRegression:
-    return LinearRegression(featuresCol="features", labelCol="length", regParam=0.1, elasticNetParam=0.0)
+    return LinearRegression(featuresCol="features", labelCol="length", regParam=0.1, elasticNetParam=0.0, solver="l-bfgs")
 
 
 # Ridge penalties tried; the one with the lowest validation error is kept.

@@ -23,7 +23,7 @@ GRID_CELL = 500
 LIFETIME_BIN_SECONDS = 1.0
 
 
-def _finite_number(c: str) -> F.Column:
+def finite_number(c: str) -> F.Column:
     v = F.col(c).try_cast("double")
     return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
 
@@ -57,7 +57,7 @@ def cohort_wards(m: DataFrame) -> DataFrame:
 def density_grid(m: DataFrame, cell: int = GRID_CELL) -> DataFrame:
     """Ward counts and distinct matches per ``cell``-unit map square, per cohort."""
     wards = cohort_wards(m).select(
-        "cohort", "match_id", _finite_number("x").alias("_x"), _finite_number("y").alias("_y")
+        "cohort", "match_id", finite_number("x").alias("_x"), finite_number("y").alias("_y")
     ).filter(F.col("_x").isNotNull() & F.col("_y").isNotNull())
     cells = wards.select(
         "cohort",

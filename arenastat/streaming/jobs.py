@@ -91,7 +91,8 @@ def _hourly_rows(stream: DataFrame) -> DataFrame:
         "ingested_at",
         "continent",
         "start_local",
-        F.date_trunc("hour", "start_local").cast("timestamp_ntz").alias("window_start"),
+        # From date and hour: truncating would pass through the session's time zone.
+        F.timestamp_add("HOUR", F.hour("start_local"), F.to_date("start_local").cast("timestamp_ntz")).alias("window_start"),
         lateness.alias("lateness_hours"),
     )
 

@@ -5,7 +5,19 @@ from __future__ import annotations
 
 import pytest
 
+from arenastat.operators.dedupe import latest_stored
 from arenastat.plans import activity, champions, quality, statistics, wards
+from arenastat.sources.tables import read_match_log, read_table
+
+
+def on_log(analysis):
+    """The analysis over a tables folder, planned but not yet written."""
+    return lambda spark, tables: analysis(read_match_log(spark, tables))
+
+
+def quality_plan(spark, tables):
+    dimensions = (read_table(spark, tables, name) for name in ("champion_roster", "region_groups"))
+    return quality.quality_report(read_match_log(spark, tables), *dimensions)
 
 
 def plan(df) -> str:
@@ -13,27 +25,27 @@ def plan(df) -> str:
 
 
 def test_cohort_filter_is_pushed_and_columns_pruned(spark, sf001):
-    text = plan(activity.game_durations_by_cohort(spark, sf001))
+    text = plan(activity.duration_histogram(read_match_log(spark, sf001)))
     assert "PushedFilters: [In(region" in text or "PushedFilters: [IsNotNull(region), In(region" in text
     assert "In(queue_type" in text
     assert "ReadSchema: struct<region:string,queue_type:string,length:string>" in text
 
 
 def test_partial_aggregation_before_shuffle(spark, sf001):
-    text = plan(activity.queue_pick_counts(spark, sf001))
+    text = plan(activity.queue_pick_counts_from(read_match_log(spark, sf001)))
     assert text.count("HashAggregate") >= 2 and "partial_count" in text
 
 
 @pytest.mark.parametrize(
     "query",
     [
-        activity.game_durations_by_cohort,
-        activity.start_hour_of_week_by_continent,
-        activity.longest_match_by_region,
-        activity.queue_pick_counts,
-        activity.running_pick_totals,
-        activity.ward_positions_by_cohort,
-        activity.distinct_end_times,
+        on_log(activity.duration_histogram),
+        on_log(activity.hour_of_week_histogram),
+        on_log(activity.longest_by_region),
+        on_log(activity.queue_pick_counts_from),
+        activity.daily_pick_counts,
+        on_log(activity.ward_positions),
+        on_log(activity.distinct_end_times_from),
         statistics.duration_ks_comparisons,
         statistics.weekly_profile,
         statistics.histogram_totals,
@@ -44,7 +56,7 @@ def test_partial_aggregation_before_shuffle(spark, sf001):
         champions.observed_champions,
         champions.champion_pair_cooccurrence,
         champions.champion_pair_lift,
-        quality.match_quality_report,
+        quality_plan,
         quality.arrival_lateness_profile,
         quality.duplicate_match_report,
         wards.ward_lifetime_summary,
@@ -59,14 +71,14 @@ def test_match_log_is_scanned_once(spark, sf001, query):
 @pytest.mark.parametrize(
     "query",
     [
-        activity.running_pick_totals,
+        activity.daily_pick_counts,
         statistics.duration_ks_comparisons,
         statistics.duration_by_patch,
         champions.champion_trends,
         champions.champion_pair_cooccurrence,
         champions.champion_pair_lift,
-        quality.match_quality_report,
-        quality.dedupe_matches,
+        quality_plan,
+        on_log(latest_stored),
         wards.ward_lifetime_summary,
     ],
 )
@@ -77,7 +89,7 @@ def test_no_python_evaluation(spark, sf001, query):
 
 
 def test_dedupe_limits_candidates_before_the_shuffle(spark, sf001):
-    df = quality.dedupe_matches(spark, sf001)
+    df = latest_stored(read_match_log(spark, sf001))
     df._jdf.queryExecution().executedPlan()
     text = df._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in text
@@ -86,3 +98,19 @@ def test_dedupe_limits_candidates_before_the_shuffle(spark, sf001):
 def test_dimension_tables_are_broadcast(spark, sf001):
     text = plan(champions.champion_trends(spark, sf001))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        quality.match_length_outliers, quality.utc_offsets_by_region, quality.daily_match_volume, quality.longest_matches_top,
+        quality.hour_of_week_by_region, statistics.duration_by_patch, statistics.duration_patch_ks,
+        statistics.region_duration_ks_matrix, champions.champion_pick_ban_rates, champions.champion_share_by_patch,
+        champions.ban_share_by_patch, champions.champion_rank_changes, champions.champion_release_uptake,
+        champions.top_champions_per_cohort, champions.champion_pair_cooccurrence,
+    ],
+)
+def test_deduplication_does_not_read_ward_data(spark, sf001, query):
+    text = plan(query(spark, sf001))
+    assert "match_log.parquet" in text
+    assert "wardFrames" not in text
