@@ -13,15 +13,16 @@ def svm(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 200) -
     """Weights of a linear support vector machine with squared hinge loss, classes weighted alike.
 
     `x` holds rows of length about 1 with a constant as last column; `y` is +1 or -1. Accelerated
-    gradient descent over all rows: the same input always gives the same weights.
+    gradient descent over all rows: the same input always gives the same weights. It works in the
+    precision of `x`, so that no copy of the rows is made.
     """
     share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum()))
-    w = ahead = np.zeros(x.shape[1])
-    rate = 1 / (2 * max(1e-9, (share * (x**2).sum(axis=1)).sum()) + penalty)
+    w = ahead = np.zeros(x.shape[1], x.dtype)
+    rate = 1 / (2 * max(1e-9, (share * np.einsum("ij,ij->i", x, x)).sum()) + penalty)
     for step in range(steps):
         slack = np.maximum(0, 1 - y * (x @ ahead))
-        new = ahead - rate * (penalty * ahead - 2 * (x.T @ (share * slack * y)))
-        ahead = new + step / (step + 3) * (new - w)
+        new = (ahead - rate * (penalty * ahead - 2 * (x.T @ (share * slack * y).astype(x.dtype)))).astype(x.dtype)
+        ahead = (new + step / (step + 3) * (new - w)).astype(x.dtype)
         w = new
     return w
 
