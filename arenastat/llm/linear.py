@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
 
@@ -27,19 +29,33 @@ def svm(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 200) -
     return w
 
 
+def _group_sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of groups of neighbouring values, given the groups' sizes; an empty group sums to 0."""
+    sums, filled = np.zeros(len(sizes)), sizes > 0
+    if len(values):
+        sums[filled] = np.add.reduceat(values, (np.cumsum(sizes) - sizes)[filled])
+    return sums
+
+
 class SparseRows:
     """Rows of a 0/1 matrix, each given by the numbers of its columns that hold 1."""
 
     def __init__(self, rows: list[np.ndarray], width: int) -> None:
-        self.row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-        self.column = np.concatenate(rows).astype(np.int64) if rows else np.zeros(0, np.int64)
         self.shape = len(rows), width
+        self.sizes = np.array([len(r) for r in rows], np.int64)
+        self.columns = np.concatenate(rows).astype(np.int64) if rows else np.zeros(0, np.int64)
 
     def times(self, w: np.ndarray) -> np.ndarray:
-        return np.bincount(self.row, w[self.column], self.shape[0])
+        return _group_sums(w[self.columns], self.sizes)
+
+    @cached_property
+    def _by_column(self) -> tuple[np.ndarray, np.ndarray]:
+        rows = np.repeat(np.arange(self.shape[0]), self.sizes)
+        return rows[np.argsort(self.columns, kind="stable")], np.bincount(self.columns, minlength=self.shape[1])
 
     def transposed_times(self, v: np.ndarray) -> np.ndarray:
-        return np.bincount(self.column, v[self.row], self.shape[1])
+        rows, sizes = self._by_column
+        return _group_sums(v[rows], sizes)
 
 
 def logistic(x: SparseRows, dense: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 300) -> np.ndarray:

@@ -56,19 +56,22 @@ class LinkModel:
     """One model of the chain: a logistic regression on telling buckets and earlier probabilities."""
 
     def __init__(self, rows: list[np.ndarray], earlier: np.ndarray, y: np.ndarray) -> None:
-        self.buckets = _telling(rows, y)
+        telling = _telling(rows, y)
+        self.width = len(telling)
+        self.columns = np.full(_BUCKETS, -1, np.int32)  # the column of each telling bucket
+        self.columns[telling] = np.arange(self.width)
         self.weights = logistic(self._sparse(rows), self._dense(earlier), y)
 
     def _sparse(self, rows: list[np.ndarray]) -> SparseRows:
-        return SparseRows([np.flatnonzero(np.isin(self.buckets, r, assume_unique=True)) for r in rows], len(self.buckets))
+        return SparseRows([(found := self.columns[r])[found >= 0] for r in rows], self.width)
 
     @staticmethod
     def _dense(earlier: np.ndarray) -> np.ndarray:
         return np.column_stack((earlier, np.ones(len(earlier))))
 
     def __call__(self, rows: list[np.ndarray], earlier: np.ndarray) -> np.ndarray:
-        width = len(self.buckets)
-        return sigmoid(self._sparse(rows).times(self.weights[:width]) + self._dense(earlier) @ self.weights[width:])
+        sparse, dense = self.weights[: self.width], self.weights[self.width :]
+        return sigmoid(self._sparse(rows).times(sparse) + self._dense(earlier) @ dense)
 
 
 class ClassifierChain:

@@ -35,7 +35,7 @@ def test_later_models_use_earlier_probabilities():
     fold = toxicity.np.arange(400) % toxicity.FOLDS
     chain = toxicity.ClassifierChain(rows, toxicity.np.column_stack((spam, spam)), fold)
     later = chain.links[1]
-    assert later.weights[len(later.buckets)] > 0.5  # the weight of the first category's probability
+    assert later.weights[later.width] > 0.5  # the weight of the first category's probability
     assert ((chain.held_out[:, 0] >= 0.5) == spam).mean() > 0.95
 
 
