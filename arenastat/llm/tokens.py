@@ -30,7 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
-# Pieces that a Python worker remembers with their ids, before it starts anew: bounds its memory.
+# Pieces that a Python worker remembers with their ids, before it forgets the rarer half: bounds its memory.
 _PIECES_KEPT = 100_000
 
 
@@ -139,21 +139,40 @@ class Encoder:
             self._starts.append(at)
         self._ids.extend(ids)
 
+    def _ids_of(self, where: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the pieces at these places of the table, one after the other, and where each piece's ids begin and end."""
+        starts = np.frombuffer(self._starts, np.int64)
+        table = np.frombuffer(self._ids, np.int32) if self._ids else np.zeros(0, np.int32)
+        lengths = starts[where + 1] - starts[where]
+        ends = np.concatenate(([0], np.cumsum(lengths)))
+        return table[np.repeat(starts[where] - ends[:-1], lengths) + np.arange(ends[-1])], ends
+
+    def _forget_rare(self) -> None:
+        """Keep only the pieces that came up most."""
+        kept = np.sort(np.argsort(-self._uses, kind="stable")[: _PIECES_KEPT // 2])
+        ids, ends = self._ids_of(kept)
+        pieces = list(self._known)
+        self._known = {pieces[old]: new for new, old in enumerate(kept.tolist())}
+        self._starts, self._ids = array("q", ends.tobytes()), array("i", ids.tobytes())
+        self._uses = self._uses[kept]
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all the texts, one after the other, and where each text's ids begin and end."""
-        if len(getattr(self, "_known", ())) > _PIECES_KEPT or not hasattr(self, "_known"):
+        if not hasattr(self, "_known"):
             self._known, self._starts, self._ids = {}, array("q", [0]), array("i")
+            self._uses = np.zeros(0, np.int64)
+        if len(self._known) > _PIECES_KEPT:
+            self._forget_rare()
         split = regex.compile(SPLIT_PATTERN).findall
         found = [split(t) if t else [] for t in texts]
         self._learn(set().union(*found))
         counts = [0, *map(len, found)]
         known = self._known
         where = np.fromiter(map(known.__getitem__, chain.from_iterable(found)), np.int64, sum(counts))
-        starts = np.frombuffer(self._starts, np.int64)
-        table = np.frombuffer(self._ids, np.int32) if self._ids else np.zeros(0, np.int32)
-        lengths = starts[where + 1] - starts[where]
-        ends = np.concatenate(([0], np.cumsum(lengths)))
-        ids = table[np.repeat(starts[where] - ends[:-1], lengths) + np.arange(ends[-1])]
+        uses = np.bincount(where, minlength=len(known))
+        uses[: len(self._uses)] += self._uses
+        self._uses = uses
+        ids, ends = self._ids_of(where)
         return ids, ends[np.cumsum(counts)]
 
 

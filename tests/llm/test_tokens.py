@@ -57,3 +57,13 @@ def test_any_text(encoder, library, text):
 def test_perfect_hash_is_minimal(encoder, ranks):
     places = encoder._places(tokens._pieces_hashed(tokens.PieceHasher(), list(ranks)))
     assert sorted(places.tolist()) == list(range(len(ranks)))
+
+
+def test_ids_stay_right_when_rare_pieces_are_forgotten(monkeypatch, ranks, library):
+    monkeypatch.setattr(tokens, "_PIECES_KEPT", 20)
+    encoder = tokens.Encoder(ranks)
+    for part in range(12):
+        texts = [f"the qz{part}x{i}vw of word{i} wörter" for i in range(part, part + 9)] + [None, ""]
+        ids, bounds = encoder.encode(texts)
+        found = [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
+        assert found == [library.encode_ordinary(t or "") for t in texts]
