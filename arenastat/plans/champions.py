@@ -433,6 +433,32 @@ def champion_series_reload(spark: SparkSession, tables: str, path: str | None =
     return read_champion_series(spark, out, read_table(spark, tables, "champion_roster"))
 
 
+def most_picked(m: DataFrame, roster: DataFrame) -> str | None:
+    """The roster champion picked most often in all matches, whatever their region and queue; ties: smallest id."""
+    picks = m.select(F.explode("champion_ids").alias("champion_id")).groupBy("champion_id").count()
+    first = restrict_to_roster(picks, roster).orderBy(F.desc("count"), "champion_id").first()
+    return first and first.champion_id
+
+
+def single_champion_series(spark: SparkSession, tables: str, champion_id: str | None = None) -> DataFrame:
+    """One champion's daily picks, bans and share of running pick totals per cohort (the most picked one by default)."""
+    m, roster = read_match_log(spark, tables), read_table(spark, tables, "champion_roster")
+    champion = F.lit(champion_id or most_picked(m, roster)).cast("string")
+    mine = F.col("champion_id") == champion
+    picks = daily_pick_counts_from(m)
+    own = F.sum(F.when(mine, F.col("n")).otherwise(0))
+    shares = running_totals(picks).groupBy("cohort", "date").agg((own / F.sum("n")).alias("share"))
+    picked = picks.where(mine).select("cohort", "date", F.col("n").alias("picks"))
+    banned = daily_ban_counts_from(m).where(mine).select("cohort", "date", F.col("n").alias("bans"))
+    series = shares.join(picked, ["cohort", "date"], "left").join(banned, ["cohort", "date"], "left")
+    return with_champion_names(series.withColumn("champion_id", champion), roster).select(
+        "cohort", "date", "champion_id", "champion_name",
+        F.coalesce("picks", F.lit(0)).cast("long").alias("picks"),
+        F.coalesce("bans", F.lit(0)).cast("long").alias("bans"),
+        "share",
+    )
+
+
 # ---- what each analysis returns, as DuckDB statements over the same tables ----
 
 _RUNNING = """
@@ -481,6 +507,25 @@ SELECT s.cohort, s.champion_id, r.champion_name, s.date, s.share
 FROM shares s JOIN champion_roster r USING (champion_id)
 """)
 
+SINGLE_CHAMPION_SERIES_SQL = with_matches("WITH " + _RUNNING.format(element=_PICKS).lstrip() + """,
+chosen AS (
+  SELECT r.champion_id, r.champion_name
+  FROM (SELECT unnest(champion_ids) AS champion_id FROM match_log) JOIN champion_roster r USING (champion_id)
+  GROUP BY ALL ORDER BY count(*) DESC, r.champion_id LIMIT 1
+),
+bans AS (
+  SELECT cohort, date, champion_id, count(*) AS n
+  FROM (SELECT cohort, start_date AS date, unnest(banned_champions).championID AS champion_id FROM s WHERE cohort IS NOT NULL)
+  GROUP BY ALL
+)
+SELECT a.cohort, a.date, c.champion_id, c.champion_name, coalesce(d.n, 0) AS picks, coalesce(b.n, 0) AS bans,
+       coalesce(x.share, 0) AS share
+FROM active a CROSS JOIN chosen c
+LEFT JOIN daily d ON d.cohort = a.cohort AND d.date = a.date AND d.champion_id = c.champion_id
+LEFT JOIN bans b ON b.cohort = a.cohort AND b.date = a.date AND b.champion_id = c.champion_id
+LEFT JOIN shares x ON x.cohort = a.cohort AND x.date = a.date AND x.champion_id = c.champion_id
+""")
+
 DAILY_PICK_SHARE_SQL = with_matches("""
 WITH daily AS (
   SELECT cohort, date, champion_id, count(*) AS n
