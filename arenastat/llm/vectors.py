@@ -2,7 +2,8 @@
 
 The halves of the vectors are clustered apart, and each pair of a left and a right centre is a cell. A vector
 looks for its neighbours in the cells nearest to it, taken in the order of the summed distances of both
-halves. How many cells it visits follows from a target recall, measured on a sample against all vectors.
+halves. How many cells it visits follows from a target recall, measured on the neighbours that a sample has
+among all vectors and on made neighbours that are just similar enough, as real ones may be too rare to tell.
 What is found there is confirmed by the cosine in double precision.
 """
 
@@ -23,7 +24,7 @@ from arenastat.sources.tables import read_table
 
 SIMILAR = 0.9
 
-# Vectors for fitting the centres, and vectors whose neighbours among all rows measure the recall.
+# Vectors for fitting the centres and for made neighbours, and vectors whose neighbours among all rows are looked up.
 SAMPLE_VECTORS = 8192
 SAMPLE_QUERIES = 256
 TARGET_RECALL = 0.999
@@ -86,6 +87,21 @@ class MultiIndex:
         sums = np.sort((left[:, None] + right).ravel())
         return np.searchsorted(sums, left[cells // len(self.right)] + right[cells % len(self.right)], side="left")
 
+    def places(self, x: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For each row of x, how many cells it visits before that of the same row of `others`."""
+        found = []
+        for left, right, cell in zip(*self.distances(x), self.cells(others), strict=True):
+            found.append(np.count_nonzero(left[:, None] + right < left[cell // len(right)] + right[cell % len(right)]))
+        return np.array(found, np.int64)
+
+
+def just_similar(x: np.ndarray) -> np.ndarray:
+    """For each row of unit length, one whose cosine with it is `SIMILAR`, in a random direction from it."""
+    off = np.random.default_rng(17).normal(size=x.shape)
+    off -= (off * x).sum(axis=1, keepdims=True) * x
+    off /= np.maximum(1e-12, np.sqrt((off**2).sum(axis=1, keepdims=True)))
+    return SIMILAR * x + (1 - SIMILAR**2) ** 0.5 * off
+
 
 def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Rows of unit length in double precision."""
@@ -134,10 +150,10 @@ def fit(nodes: DataFrame, width: int, count: int) -> tuple[MultiIndex, int]:
     found = nodes.select("embedding").mapInArrow(places, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
     rows = sorted((r.place, r.n) for r in found.collect())  # at most one row for each cell
     cells = len(index.left) * len(index.right)
-    if not rows:
-        return index, min(cells, 16)
-    reached = np.cumsum([n for _, n in rows])
-    needed = rows[int(np.searchsorted(reached, TARGET_RECALL * reached[-1]))][0] + 1
+    needed = int(np.quantile(index.places(sample, just_similar(sample)), TARGET_RECALL, method="higher")) + 1
+    if rows:
+        reached = np.cumsum([n for _, n in rows])
+        needed = max(needed, rows[int(np.searchsorted(reached, TARGET_RECALL * reached[-1]))][0] + 1)
     return index, int(min(cells, max(16, 1.25 * needed)))
 
 

@@ -54,6 +54,19 @@ def test_cells_are_visited_nearest_first():
         assert np.allclose(np.sort(np.take_along_axis(sums, visited, 1)), np.sort(sums)[:, :n])
 
 
+def test_enough_cells_are_visited_where_neighbours_are_rare(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(9000, 32))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    nodes = spark.createDataFrame([(i, v) for i, v in enumerate(x[:8000].tolist())], "node long, embedding array<float>")
+    index, visits = vectors.fit(nodes, 32, 8000)
+    off = rng.normal(size=(1000, 32))
+    off -= (off * x[8000:]).sum(axis=1)[:, None] * x[8000:]
+    near = 0.9 * x[8000:] + 0.19**0.5 * off / np.linalg.norm(off, axis=1)[:, None]
+    visited = index.visits(x[8000:], visits)
+    assert (visited == index.cells(near)[:, None]).any(axis=1).mean() >= 0.99
+
+
 def test_odd_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert vectors.near_vectors(empty).collect() == []
