@@ -16,6 +16,10 @@ from arenastat.llm.components import written
 from arenastat.sources.tables import read_table
 
 
+# Documents whose sets of word shingles are so many percent alike are near duplicates.
+SIMILAR = 80
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Leave out documents that the classifier chain, fitted on the folder's labels, finds toxic."""
     scored = toxicity.score_by_labels(docs, spark, tables)
@@ -24,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return minhash.keep_one_of_each(docs)
+    return minhash.keep_one_of_each(docs, SIMILAR)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

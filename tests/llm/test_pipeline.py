@@ -32,3 +32,10 @@ def test_odd_documents(spark, sf0001):
     for table in (odd, odd.limit(0)):
         for _, stage in corpus_pipeline.STAGES:
             assert stage(spark, table, sf0001).count() <= 40
+
+
+def test_documents_four_fifths_alike_are_near_duplicates(spark, sf0001):
+    words = [f"w{i}" for i in range(204)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:184] + [f"v{i}" for i in range(20)])), (3, " ".join(words[:170] + [f"u{i}" for i in range(34)]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")  # the second is 180 / 220 like the first, the third 166 / 234
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, sf0001).collect()) == [1, 3]
