@@ -53,9 +53,13 @@ def _telling(rows: list[np.ndarray], y: np.ndarray, least: float = 10.8) -> np.n
 
 
 class LinkModel:
-    """One model of the chain: a logistic regression on telling buckets and earlier probabilities."""
+    """One model of the chain: a logistic regression on telling buckets and earlier probabilities.
+
+    Fitted on no rows, it gives probability 0: nothing is held against a text without evidence.
+    """
 
     def __init__(self, rows: list[np.ndarray], earlier: np.ndarray, y: np.ndarray) -> None:
+        self.fitted = len(y) > 0
         telling = _telling(rows, y)
         self.width = len(telling)
         self.columns = np.full(_BUCKETS, -1, np.int32)  # the column of each telling bucket
@@ -70,6 +74,8 @@ class LinkModel:
         return np.column_stack((earlier, np.ones(len(earlier))))
 
     def __call__(self, rows: list[np.ndarray], earlier: np.ndarray) -> np.ndarray:
+        if not self.fitted:
+            return np.zeros(len(rows))
         sparse, dense = self.weights[: self.width], self.weights[self.width :]
         return sigmoid(self._sparse(rows).times(sparse) + self._dense(earlier) @ dense)
 
@@ -108,7 +114,7 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str]) -> Classifier
     """Fit the chain on the labelled documents, over a sample drawn by a hash of doc_id.
 
     `labels` has doc_id and a 0/1 column for each category; of repeated ids, the largest label counts.
-    Without labelled documents, every probability is one half.
+    A category without labelled documents has probability 0 for every text.
     """
     known = labels.where("doc_id is not null").groupBy("doc_id").agg(*(F.max(c).cast("double").alias(c) for c in categories))
     share = min(1.0, SAMPLE_DOCUMENTS / max(1, known.count()))

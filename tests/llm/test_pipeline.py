@@ -34,6 +34,14 @@ def test_odd_documents(spark, sf0001):
             assert stage(spark, table, sf0001).count() <= 40
 
 
+def test_clean_documents_stay_when_nothing_is_labelled(spark, tmp_out):
+    docs = spark.createDataFrame([(1, "a clean text"), (2, ""), (3, None)], "doc_id long, text string")
+    for labelled in ([], [(7, 1, 1)]):
+        tables = f"{tmp_out}/{len(labelled)}"
+        spark.createDataFrame(labelled, "doc_id long, quality int, toxic int").write.parquet(f"{tables}/labels.parquet")
+        assert corpus_pipeline.drop_toxic(spark, docs, tables).count() == 3
+
+
 def test_documents_four_fifths_alike_are_near_duplicates(spark, sf0001):
     words = [f"w{i}" for i in range(204)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:184] + [f"v{i}" for i in range(20)])), (3, " ".join(words[:170] + [f"u{i}" for i in range(34)]))]

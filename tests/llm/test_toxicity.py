@@ -52,5 +52,5 @@ def test_no_labels_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "word")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, rude int")
     chain = toxicity.fit(docs, labels, ["rude"])
-    assert [r.p_rude for r in toxicity.score(docs, chain, ["rude"]).collect()] == [0.5]
+    assert [r.p_rude for r in toxicity.score(docs, chain, ["rude"]).collect()] == [0.0]
     assert toxicity.score(docs.limit(0), chain, ["rude"]).collect() == []
