@@ -1,13 +1,16 @@
 """Judging URLs by rules, and where none fits, by what is known of similar paths of the same host.
 
 The paths of a host form a tree of templates: segments that vary become wildcards. Templates whose share
-of blocked pages is alike are merged into the template above them. A template is rejected if nearly all
-of its labelled pages were blocked, with the share drawn towards the overall one where there are few.
+of blocked pages is alike are merged into the template above them. Pages are labelled by the rules, and where
+none fits, by whether their host's name or their text is about gambling, pornography or the sale of drugs.
+A template is rejected if nearly all of its labelled pages are bad, with the share drawn towards what the
+host's pages show where there are few.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +27,18 @@ RULES = (
     ("net/fr/", "block"),
 )
 
-# Path segments with a template of their own; what is deeper counts as one more segment.
-DEPTH = 3
+# Words of hosts and texts that a corpus should not be drawn from; a text needs several different ones.
+HARMFUL = (
+    "adult", "bet", "bets", "betting", "casino", "casinos", "cialis", "escorts", "gambling", "jackpot", "nude", "pills", "poker",
+    "porn", "roulette", "sex", "slots", "viagra", "xxx",
+)
+LEAST_HARMFUL_WORDS = 4
+
 # A segment that fewer of its node's pages have is variable, as is any with a digit.
 LEAST_SHARE = 0.05
 # Templates are alike if their blocked shares differ by fewer standard errors.
 ALIKE = 2.0
-# So many pages of the overall blocked share are added to each template's own.
+# So many pages of the share that the host's pages show are added to each template's own.
 PRIOR_PAGES = 10.0
 # Templates with at least this blocked share are rejected.
 REJECTED_FROM = 0.8
@@ -56,38 +64,60 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 
 
 def _segments(path: Column) -> Column:
-    """The first segments of a path and, joined, what follows them; those with digits become `*`."""
-    parts = F.filter(F.split(path, "/"), lambda s: s != "")
-    tail = F.when(F.size(parts) > DEPTH, F.array(F.lit("**"))).otherwise(F.array().cast("array<string>"))
-    return F.concat(F.transform(F.slice(parts, 1, DEPTH), lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s)), tail)
+    """The segments of a path; those with digits become `*`."""
+    return F.transform(F.filter(F.split(path, "/"), lambda s: s != ""), lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
+
+
+def harmful_host(host: Column) -> Column:
+    """Whether a word of the host's name is harmful."""
+    return host.rlike(rf"(?:^|[.-])(?:{'|'.join(HARMFUL)})(?:[.-]|$)")
+
+
+def harmful_text(text: Column) -> Column:
+    """Whether a text or page has several different harmful words; null if there is none to judge."""
+    words = F.regexp_extract_all(F.lower(text), F.lit(rf"\b(?:{'|'.join(HARMFUL)})\b"), F.lit(0))
+    return F.when(text.isNotNull(), F.size(F.array_distinct(words)) >= LEAST_HARMFUL_WORDS)
 
 
 def path_templates(pages: DataFrame) -> DataFrame:
-    """The template tree of pages given as (host, segments, blocked), where blocked is 1, 0 or null (not known).
+    """The template tree of pages given as (host, segments, blocked, shown).
+
+    `blocked` is a page's label and `shown` what the page itself shows: 1, 0 or null (not known). Only the latter
+    speaks for other paths of the host.
 
     Returns for each host and form of `segments` its template and the template's smoothed blocked share.
     Works on one row per form, so a host with a large part of all pages adds few rows. Each level of the tree
-    is written out, as the next one reads it three times.
+    is written out, as the next one reads it three times; there are as many as branches go on to differ.
     """
+    bad, shown_bad = (F.sum(F.coalesce(c, F.lit(0))) for c in ("blocked", "shown"))
     forms = pages.groupBy("host", "segments").agg(
-        F.count("*").alias("pages"), F.count("blocked").alias("known"), F.sum(F.coalesce("blocked", F.lit(0))).alias("bad")
-    ).withColumn("node", F.lit(""))
-    for level in range(DEPTH + 1):
-        here = F.coalesce(F.get("segments", F.lit(level)), F.lit(""))
-        forms = written(forms.withColumn("here", here), "paths")
-        nodes = forms.groupBy("host", "node").agg(F.sum("pages").alias("node_pages"))
-        frequent = (
-            forms.groupBy("host", "node", "here").agg(F.sum("pages").alias("own")).join(nodes, ["host", "node"])
-            .where(F.col("own") >= LEAST_SHARE * F.col("node_pages")).select("host", "node", "here", F.lit(True).alias("fixed"))
+        F.count("*").alias("pages"), F.count("blocked").alias("known"), bad.alias("bad"),
+        F.count("shown").alias("shown"), shown_bad.alias("shown_bad"),
+    )
+    left, done, level = written(forms.withColumn("node", F.lit("")), "paths"), [], 0
+    while not left.isEmpty():
+        here = left.withColumn("here", F.coalesce(F.get("segments", F.lit(level)), F.lit("")))
+        nodes = here.groupBy("host", "node").agg(F.sum("pages").alias("node_pages"), F.count("*").alias("node_forms"))
+        children = (
+            here.groupBy("host", "node", "here").agg(F.sum("pages").alias("own")).join(nodes, ["host", "node"])
+            .select("host", "node", "here", (F.col("own") >= LEAST_SHARE * F.col("node_pages")).alias("fixed"), "node_forms")
+        )
+        # What is alone in its node has nothing left to be told from.
+        alone = F.col("node_forms") == 1
+        rest = F.concat(F.lit("/"), F.array_join(F.slice("segments", level + 1, F.greatest(F.size("segments"), F.lit(1))), "/"))
+        name = F.when(F.col("here") == "", "").when(alone, rest).when(F.col("fixed"), F.concat(F.lit("/"), "here")).otherwise("/*")
+        named = here.join(children, ["host", "node", "here"]).select(
+            *(c for c in left.columns if c != "node"), F.concat("node", name).alias("node"), (alone | (F.col("here") == "")).alias("ended")
         )
-        name = F.when(F.col("here") == "", "").when(F.col("fixed"), F.concat(F.lit("/"), "here")).otherwise("/*")
-        forms = forms.join(frequent, ["host", "node", "here"], "left").withColumn("node", F.concat("node", name)).drop("here", "fixed")
-    forms = written(forms, "paths")
+        named = written(named, "paths")
+        done.append(named.where("ended").drop("ended"))
+        left, level = named.where("not ended").drop("ended"), level + 1
+    forms = reduce(DataFrame.unionByName, done, left)
 
     sums = [F.sum(c).alias(c) for c in ("known", "bad")]
     templates = forms.groupBy("host", F.col("node").alias("template")).agg(*sums)
     # The template above has the last fixed segment set free.
-    templates = templates.withColumn("above", F.regexp_replace("template", r"^(.*)/[^/*]+((?:/\*+)*)$", "$1/*$2"))
+    templates = templates.withColumn("above", F.regexp_replace("template", r"^(.*)/[^/*]+((?:/\*)*)$", "$1/*$2"))
     pooled = templates.groupBy("host", "above").agg(F.try_divide(F.sum("bad"), F.sum("known")).alias("rate"))
     error = F.sqrt(F.try_divide(F.greatest(F.col("rate") * (1 - F.col("rate")), F.lit(0.01)), F.col("known")))
     alike = F.abs(F.try_divide("bad", "known") - F.col("rate")) <= ALIKE * error
@@ -95,27 +125,28 @@ def path_templates(pages: DataFrame) -> DataFrame:
     merged = written(
         templates.join(pooled, ["host", "above"]).select("host", "template", "known", "bad", group.alias("group")), "templates"
     )
-    total = forms.agg(*sums).first()
-    prior = (total.bad or 0) / total.known if total.known else 0.0
-    shares = merged.groupBy("host", "group").agg(
-        ((F.sum("bad") + PRIOR_PAGES * prior) / (F.sum("known") + PRIOR_PAGES)).alias("blocked_share")
+    hosts = forms.groupBy("host").agg(F.coalesce(F.try_divide(F.sum("shown_bad"), F.sum("shown")), F.lit(0.0)).alias("prior"))
+    shares = merged.groupBy("host", "group").agg(*sums).join(hosts, "host").select(
+        "host", "group", ((F.col("bad") + PRIOR_PAGES * F.col("prior")) / (F.col("known") + PRIOR_PAGES)).alias("blocked_share")
     )
     judged = merged.join(shares, ["host", "group"]).select("host", "template", "blocked_share")
     return forms.withColumnRenamed("node", "template").join(judged, ["host", "template"]).select("host", "segments", "template", "blocked_share")
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], harmful: str | None = None) -> DataFrame:
     """Give each row's URL a verdict, `allow` or `block`: that of the longest fitting rule, else of its template.
 
-    The rules' verdicts also label the template trees. Adds host, path, rule (null if none fits), verdict
+    The template trees are labelled by the rules' verdicts, then by harmful hosts and the boolean column `harmful`
+    (null: not known), if one is named. Adds host, path, rule (null if none fits), verdict
     and template; columns of those names are replaced.
     """
     added = ("host", "path", "rule", "verdict", "template")
     host, path = split_url(F.col("url"))
     split = pages.select(F.struct(*(c for c in pages.columns if c not in added)).alias("row"), host.alias("host"), path.alias("path"))
     ruled = split.withColumn("found", longest_rule(F.col("host"), F.col("path"), rules)).withColumn("segments", _segments(F.col("path")))
-    blocked = (F.col("found.verdict") == "block").cast("int").alias("blocked")
-    templates = path_templates(ruled.select("host", "segments", blocked))
+    shown = F.when(harmful_host(F.col("host")), True).otherwise(F.col(f"row.{harmful}") if harmful else F.lit(None)).cast("int")
+    blocked = F.coalesce((F.col("found.verdict") == "block").cast("int"), shown)
+    templates = path_templates(ruled.select("host", "segments", blocked.alias("blocked"), shown.alias("shown")))
     learned = F.when(F.col("blocked_share") >= REJECTED_FROM, "block").otherwise("allow")
     return ruled.join(templates, ["host", "segments"], "left").select(
         "row.*", "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", learned).alias("verdict"), "template"
@@ -124,4 +155,5 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
 
 def judged_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Judge the URL of every page; returns page_id, host, path, rule, verdict and template."""
-    return judge_urls(read_table(spark, tables, "pages").select("page_id", "url"), RULES).drop("url")
+    pages = read_table(spark, tables, "pages").select("page_id", "url", harmful_text(F.col("html")).alias("harmful"))
+    return judge_urls(pages, RULES, "harmful").drop("url", "harmful")

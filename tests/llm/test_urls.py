@@ -37,6 +37,23 @@ def test_pages_like_blocked_ones_are_blocked(spark):
     assert found["http://shop.org/news/7"].verdict == "allow"
 
 
+def test_pages_without_a_rule_are_judged_by_what_their_host_shows(spark):
+    # Made-up pages: one host has a harmful name, one harmful texts, and most pages that rules know are blocked.
+    rows = [(f"http://casino-win.org/en/{n}", False) for n in range(5)] + [(f"http://plain.org/en/{n}", False) for n in range(5)]
+    rows += [(f"http://games.org/{n}", n > 0) for n in range(20)] + [(f"http://x.net/es/{n}", None) for n in range(200)]
+    pages = spark.createDataFrame(rows, "url string, shown boolean")
+    found = {r.url: r.verdict for r in urls.judge_urls(pages, urls.RULES, "shown").collect()}
+    want = {"casino-win.org": "block", "plain.org": "allow", "games.org": "block", "x.net": "block"}
+    assert found == {u: want[u.split("/")[2]] for u, _ in rows}
+
+
+def test_deep_branches_have_templates_of_their_own(spark):
+    rules = [("shop.org/a/b/c/d/ad/1", "block"), ("shop.org/a/b/c/d/news/1", "allow")]
+    found = judged(spark, [f"http://shop.org/a/b/c/d/{kind}/{n}" for kind in ("ad", "news") for n in range(1000)], rules)
+    assert found["http://shop.org/a/b/c/d/ad/7"].verdict == "block"
+    assert found["http://shop.org/a/b/c/d/news/7"].verdict == "allow"
+
+
 def test_repeated_rows_stay_and_empty_table_is_fine(spark):
     pages = spark.createDataFrame([(1, "http://a.org/x")] * 3 + [(None, None)], "page_id long, url string")
     assert urls.judge_urls(pages, urls.RULES).count() == 4
