@@ -7,12 +7,13 @@ relatives are told apart by what separates just them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,9 +28,13 @@ FAMILIES = {
     "slavic": ("be", "bg", "bs", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
 }
 
-# The classifiers are fitted on about so many documents of each language, and no more than so many in all.
+# The classifiers are fitted on up to so many documents of each language and so many in all, but not on fewer than
+# the least number of a language that has them.
 SAMPLE_PER_LANGUAGE = 500
 SAMPLE_IN_ALL = 4000
+LEAST_PER_LANGUAGE = 50
+# They are trained in no more than so many tasks.
+MOST_TASKS = 200
 
 UNKNOWN = "und"
 
@@ -52,17 +57,11 @@ def features(text: str) -> np.ndarray:
 class LanguageModel:
     """Predicts one of the languages it was fitted on, with a score from 0 to 1."""
 
-    def __init__(self, x: np.ndarray, languages: list[str]) -> None:
-        known = np.array(languages, dtype=object)
-        family = {code: name for name, codes in FAMILIES.items() for code in codes}
-        of = np.array([family.get(code, code) for code in languages], dtype=object)
-        self.members = {name: sorted(set(known[of == name])) for name in sorted(set(of))}
-        self.families = {name: svm(x, np.where(of == name, 1, -1)) for name in self.members}
-        self.duels = {}
-        for codes in self.members.values():
-            for a, b in combinations(codes, 2):
-                rows = (known == a) | (known == b)
-                self.duels[a, b] = svm(x[rows], np.where(known[rows] == a, 1, -1))
+    def __init__(
+        self, members: dict[str, list[str]], families: dict[str, np.ndarray], duels: dict[tuple[str, str], np.ndarray]
+    ) -> None:
+        """`members` has the languages of each family; the others hold the weights of the classifiers."""
+        self.members, self.families, self.duels = members, families, duels
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The language of each text; `und` with score 0 for a null text or one without letters."""
@@ -92,24 +91,53 @@ class LanguageModel:
 def fit(labelled: DataFrame) -> LanguageModel:
     """Fit on rows of (doc_id, text, lang), over a sample drawn by a hash of doc_id.
 
-    Rows without a text or a language are left out. Every language is sampled up to
-    `SAMPLE_PER_LANGUAGE`; if there are very many languages, the most frequent fill `SAMPLE_IN_ALL`.
+    Rows without a text or a language are left out. Every other language is learned, from up to
+    `SAMPLE_PER_LANGUAGE` documents; where there are many languages, from fewer of each.
     """
     labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    most = SAMPLE_IN_ALL // SAMPLE_PER_LANGUAGE * 4
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most).collect()
-    each = min(SAMPLE_PER_LANGUAGE, SAMPLE_IN_ALL // max(1, len(sizes)))
+    sizes = labelled.groupBy("lang").count().orderBy("lang").collect()  # one row for each language
     if not sizes:
-        return LanguageModel(np.zeros((0, 2 * _BUCKETS + 1)), [])
-    share = F.create_map(*(F.lit(x) for row in sizes for x in (row.lang, min(1.0, each / row["count"]))))
-    place = F.pmod(F.xxhash64(F.lit("language sample"), "doc_id"), F.lit(1_000_000)) / 1_000_000
-    drawn = labelled.where(place < F.try_element_at(share, F.col("lang"))).limit(2 * SAMPLE_IN_ALL)
+        return LanguageModel({}, {}, {})
+    each = max(LEAST_PER_LANGUAGE, min(SAMPLE_PER_LANGUAGE, SAMPLE_IN_ALL // len(sizes)))
+    # Somewhat more are drawn than needed, so that the draw leaves no language short.
+    share = F.create_map(*(F.lit(x) for row in sizes for x in (row.lang, min(1.0, (1.2 * each + 20) / row["count"]))))
+    place = F.pmod(F.xxhash64(F.lit("language sample"), "doc_id"), F.lit(2**31)) / 2**31
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id"))
+    drawn = labelled.withColumn("place", place).where(F.col("place") < F.try_element_at(share, F.col("lang")))
+    drawn = drawn.withColumn("rank", rank).where(F.col("rank") <= each).select("doc_id", "text", "lang")
 
     def compute(part: pa.RecordBatch) -> dict[str, pa.Array]:
         return {"x": pa.array([features(t).tobytes() for t in part.column("text").to_pylist()], pa.binary())}
 
     rows = add_columns(drawn, compute, {"x": T.BinaryType()}).select("doc_id", "lang", "x").orderBy("doc_id", "lang").collect()
-    return LanguageModel(np.stack([np.frombuffer(r.x, np.float32) for r in rows]), [r.lang for r in rows])
+    return _trained(labelled.sparkSession, np.stack([np.frombuffer(r.x, np.float32) for r in rows]), [r.lang for r in rows])
+
+
+def _trained(spark: SparkSession, x: np.ndarray, languages: list[str]) -> LanguageModel:
+    """Train one classifier for each family and each pair of languages within one, dealt out to Spark tasks."""
+    family = {code: name for name, codes in FAMILIES.items() for code in codes}
+    known, of = np.array(languages, dtype=object), np.array([family.get(code, code) for code in languages], dtype=object)
+    members = {name: sorted(set(known[of == name])) for name in sorted(set(of))}
+    wanted = [(name, None, None) for name in members] + [(n, a, b) for n, codes in members.items() for a, b in combinations(codes, 2)]
+    shared = spark.sparkContext.broadcast((x, known, of))
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        x, known, of = shared.value
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["a"] is None:
+                    weights = svm(x, np.where(of == row["family"], 1, -1))
+                else:
+                    two = (known == row["a"]) | (known == row["b"])
+                    weights = svm(x[two], np.where(known[two] == row["a"], 1, -1))
+                names = {name: pa.array([row[name]], pa.string()) for name in ("family", "a", "b")}
+                yield pa.RecordBatch.from_pydict({**names, "weights": pa.array([weights.tobytes()], pa.binary())})
+
+    kinds = "family string, a string, b string"
+    tasks = spark.createDataFrame(wanted, kinds).repartition(min(len(wanted), MOST_TASKS))
+    found = [(r, np.frombuffer(r.weights, x.dtype)) for r in tasks.mapInArrow(train, f"{kinds}, weights binary").collect()]
+    families = {r.family: w for r, w in found if r.a is None}
+    return LanguageModel(members, families, {(r.a, r.b): w for r, w in found if r.a is not None})
 
 
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -26,6 +26,18 @@ def test_held_out_texts_are_recognised(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_every_language_is_learned(spark):
+    rng = random.Random(5)
+    codes = [f"q{i:02}" for i in range(40)]  # made-up languages, each with syllables of its own
+    own = {code: ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(6)] for code in codes}
+    rows = [(i, " ".join(rng.choices(own[code], k=60)), code) for i, code in enumerate(codes * 12)]
+    known = spark.createDataFrame(rows[:400], "doc_id long, text string, lang string")
+    new = spark.createDataFrame([(i, t) for i, t, _ in rows[400:]], "doc_id long, text string")
+    found = {r.doc_id: r.lang_pred for r in language.predict(new, language.fit(known)).collect()}
+    assert set(found.values()) == set(codes)
+    assert sum(found[i] == code for i, _, code in rows[400:]) >= 0.95 * 80
+
+
 def test_odd_texts(spark):
     known = spark.createDataFrame([(1, "der ein ich", "de"), (1, None, "de"), (2, "x", None)], "doc_id long, text string, lang string")
     texts = [None, "", "123 !", "a", "der " * 100_000]
