@@ -109,15 +109,17 @@ def labelled_samples(docs: DataFrame) -> DataFrame:
 
 
 def spans_of(text: str | None, ratio: MarkovRatio) -> list[tuple[int, int, int]]:
-    """All spans of one text, by start and kind; random strings that touch a known form are not repeated."""
+    """All spans of one text, by start and kind; of strings that overlap a known form, the parts outside it are judged."""
     if not text:
         return []
     found = known_forms(text)
     added = []
     for m in CANDIDATE.finditer(text):
-        if re.search("[0-9]", m[0]) and ratio(m[0]) >= LEAST_RATIO:
-            if not any(a < m.end() and m.start() < b for a, _, b in found):
-                added.append((m.start(), 3, m.end()))
+        at = m.start()
+        for a, b in [(a, b) for a, _, b in found if a < m.end() and m.start() < b] + [(m.end(), m.end())]:
+            if at < a and ratio(text[at:a]) >= LEAST_RATIO:
+                added.append((at, 3, a))
+            at = max(at, b)
     return sorted(found + added)
 
 
