@@ -47,3 +47,16 @@ def latest_stored(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 def earliest_stored(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``match_id``: the earliest ``ingested_at``, ties to the smallest ``source_file``."""
     return _one_stored(df, columns, F.col("ingested_at").asc())
+
+
+# The fields that tell copies of a match apart once storage time and file tie, in the order they are compared.
+COPY_FIELDS = ("region", "queue_type", "length", "end_time", "champion_ids", "banned_champions", "data")
+
+
+def newest_copy(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of one row per ``match_id``: the latest ``ingested_at``, ties to the smallest ``source_file``,
+    then to the smallest value of each of :data:`COPY_FIELDS` among ``columns`` (NULL first, nested values element
+    by element), so the result never depends on how the rows are stored."""
+    kept = df.select(*dict.fromkeys([*STORAGE_KEYS, *columns]))
+    ties = [F.col(c).asc_nulls_first() for c in COPY_FIELDS if c in columns]
+    return first_per_key(kept, ["match_id"], [F.col("ingested_at").desc(), F.col("source_file").asc(), *ties])

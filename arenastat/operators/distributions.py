@@ -11,6 +11,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from arenastat.functions.probability import chi_squared_tail
+
 
 def weighted_summary(h: DataFrame, groups: Sequence[str], x: str, n: str = "n") -> DataFrame:
     """Per group: ``n``, ``median``, ``mean``, ``min``, ``max`` and the sample ``stddev``.
@@ -79,21 +81,13 @@ def ks_p_value(n_a: Column, n_b: Column, statistic: Column) -> Column:
     return F.when(lam < 0.2, F.lit(1.0)).otherwise(p)
 
 
-def ks_two_sample(
-    h: DataFrame,
-    group: str,
-    x: str,
-    pairs: DataFrame,
-    n: str = "n",
-    pair_keys: Sequence[str] = (),
+def side_by_side(
+    h: DataFrame, group: str, x: str, pairs: DataFrame, n: str = "n", pair_keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Two-sample Kolmogorov-Smirnov test for each pair of groups of a frequency table.
+    """The counts of each pair's two groups next to each other: ``_na`` and ``_nb`` per pair and value of ``x``.
 
-    ``pairs`` holds ``group_a`` and ``group_b`` (plus any ``pair_keys`` shared with
-    ``h``, such as a game type within which groups are compared). The statistic is
-    the largest absolute difference between the two empirical distribution
-    functions (share of observations at or below ``x``). Pairs where a side has no
-    observations give no row.
+    ``pairs`` holds ``group_a`` and ``group_b`` plus any ``pair_keys`` shared with ``h``. A value that only one
+    side has gets 0 on the other.
     """
     keys = list(pair_keys)
     pos = h.filter(F.col(n) > 0).select(*keys, F.col(group).alias("_g"), x, n)
@@ -120,7 +114,27 @@ def ks_two_sample(
         F.when(~F.col("_is_a"), F.col(n)).otherwise(zero).alias("_nb"),
     )
     pk = [*keys, "group_a", "group_b"]
-    both = both_sides.groupBy(*pk, x).agg(F.sum("_na").alias("_na"), F.sum("_nb").alias("_nb"))
+    return both_sides.groupBy(*pk, x).agg(F.sum("_na").alias("_na"), F.sum("_nb").alias("_nb"))
+
+
+def ks_two_sample(
+    h: DataFrame,
+    group: str,
+    x: str,
+    pairs: DataFrame,
+    n: str = "n",
+    pair_keys: Sequence[str] = (),
+) -> DataFrame:
+    """Two-sample Kolmogorov-Smirnov test for each pair of groups of a frequency table.
+
+    ``pairs`` holds ``group_a`` and ``group_b`` (plus any ``pair_keys`` shared with
+    ``h``, such as a game type within which groups are compared). The statistic is
+    the largest absolute difference between the two empirical distribution
+    functions (share of observations at or below ``x``). Pairs where a side has no
+    observations give no row.
+    """
+    pk = [*pair_keys, "group_a", "group_b"]
+    both = side_by_side(h, group, x, pairs, n, pair_keys)
     running = Window.partitionBy(*pk).orderBy(x).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*pk)
     cdfs = both.select(
@@ -204,3 +218,35 @@ def bucketed_median(freq: DataFrame, groups: Sequence[str], x: str, width: float
     located = inside.select(*g, "_side", "_k", x, n, F.sum(n).over(within).alias("_c"))
     picked = located.filter((F.col("_c") - F.col(n) < F.col("_k")) & (F.col("_k") <= F.col("_c")))
     return picked.groupBy(*g).agg(F.avg(x).cast("double").alias("median"))
+
+
+def chi_squared_test(
+    h: DataFrame, group: str, x: str, pairs: DataFrame, n: str = "n", pair_keys: Sequence[str] = ()
+) -> DataFrame:
+    """Chi-squared test of homogeneity for each pair of groups of a frequency table of categories ``x``.
+
+    Returns per pair ``n_a`` and ``n_b`` (each side's observations), ``categories`` (distinct values on either
+    side), the ``statistic`` without continuity correction, ``p_value`` with ``categories - 1`` degrees of
+    freedom and Cramer's V. Pairs where a side has no observations, or with fewer than two categories, give no row.
+    """
+    pk = [*pair_keys, "group_a", "group_b"]
+    counts = side_by_side(h.filter(F.col(n) > 0), group, x, pairs, n, pair_keys)
+    whole = Window.partitionBy(*pk)
+    totals = counts.select(*pk, "_na", "_nb", F.sum("_na").over(whole).alias("n_a"), F.sum("_nb").over(whole).alias("n_b"))
+    share = (F.col("_na") + F.col("_nb")) / (F.col("n_a") + F.col("n_b"))
+
+    def distance(count: str, total: str) -> Column:
+        expected = F.col(total) * share
+        return F.pow(F.col(count) - expected, 2) / expected
+
+    tests = (
+        totals.filter((F.col("n_a") > 0) & (F.col("n_b") > 0))
+        .groupBy(*pk, "n_a", "n_b")
+        .agg(F.count(F.lit(1)).alias("categories"), F.sum(distance("_na", "n_a") + distance("_nb", "n_b")).alias("statistic"))
+        .filter(F.col("categories") >= 2)
+    )
+    return tests.select(
+        *pk, "n_a", "n_b", "categories", "statistic",
+        chi_squared_tail(F.col("statistic"), F.col("categories") - 1).alias("p_value"),
+        F.sqrt(F.col("statistic") / (F.col("n_a") + F.col("n_b"))).alias("cramers_v"),
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -29,3 +29,22 @@ def assign_patch(df: DataFrame, date: str, calendar: DataFrame) -> DataFrame:
         F.col("next_released_on").isNull() | (F.col(date) < F.col("next_released_on"))
     )
     return df.join(periods, cond, "inner").drop("released_on", "next_released_on")
+
+
+def nearest_patch(df: DataFrame, date: str, calendar: DataFrame) -> DataFrame:
+    """Add ``nearest_patch``, the patch released the fewest days from ``date``, and ``days_from_patch`` (negative
+    before the release). Ties go to the earlier release, then to the smaller version text; without patches both are NULL.
+
+    The calendar, a dimension of a few dozen rows, reaches every row as one array.
+    """
+    releases = calendar.filter(F.col("released_on").isNotNull()).agg(F.collect_list(F.struct("released_on", "patch_version")))
+
+    def distance(patch: Column) -> Column:
+        days = F.datediff(F.col(date), patch["released_on"])
+        return F.struct(F.abs(days), patch["released_on"], patch["patch_version"].alias("patch_version"), days.alias("days"))
+
+    nearest = F.array_min(F.transform("_releases", distance))
+    found = df.withColumn("_releases", releases.scalar()).withColumn("_nearest", nearest)
+    return found.select(
+        *df.columns, F.col("_nearest.patch_version").alias("nearest_patch"), F.col("_nearest.days").alias("days_from_patch")
+    )

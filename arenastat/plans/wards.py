@@ -6,7 +6,7 @@ analysis here aggregates it with partial aggregation before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arenastat import functions as AF
@@ -114,6 +114,48 @@ def timing_profile(m: DataFrame) -> DataFrame:
     return with_share(counts, ["cohort"], n="wards").select("cohort", "decile", "wards", "share")
 
 
+def map_frames(m: DataFrame, cell: int = GRID_CELL, frames: int = 100) -> DataFrame:
+    """Wards standing on each ``cell``-unit map square at each of frames ``0 .. frames`` of the match, per cohort.
+
+    A ward counts +1 at the first frame it stands in and -1 at the first one after it; the frames between are
+    filled in from the running sum of these changes. The rows that are shuffled are thus two per ward before they
+    are combined, and at most one per cohort, square and frame after, however long the wards stand. Squares
+    beyond the integer range are left out.
+    """
+    per_frame = 1000 // frames
+    kept = in_cohorts(m).select("cohort", finite_number("length").alias("_len"), "data").filter(F.col("_len") > 0)
+    # NaN is greater than any number and equals itself in Spark, so these comparisons leave out NULL and NaN alike.
+    nan = F.lit(float("nan"))
+    wards = explode_wards(kept, keep=["cohort", "_len"]).filter((F.col("startTime") < nan) & (F.col("endTime") < nan))
+
+    def first_frame_at_or_after(t: str) -> F.Column:
+        thousandth = F.floor(F.col(t) / F.col("_len") * 1000.0 + 0.5)
+        return F.ceil(F.least(F.greatest(thousandth, F.lit(0)), F.lit(1001)) / F.lit(float(per_frame))).cast("int")
+
+    stands = wards.select(
+        "cohort",
+        F.floor(finite_number("x") / cell).try_cast("int").alias("cell_x"),
+        F.floor(finite_number("y") / cell).try_cast("int").alias("cell_y"),
+        first_frame_at_or_after("startTime").alias("_from"),
+        first_frame_at_or_after("endTime").alias("_to"),
+    ).filter(F.col("cell_x").isNotNull() & F.col("cell_y").isNotNull() & (F.col("_from") < F.col("_to")))
+    key = ["cohort", "cell_x", "cell_y"]
+    ends = F.array(
+        F.struct(F.col("_from").alias("frame"), F.lit(1).alias("_change")),
+        F.struct(F.col("_to").alias("frame"), F.lit(-1).alias("_change")),
+    )
+    changes = stands.select(*key, F.inline(ends)).groupBy(*key, "frame").agg(F.sum("_change").alias("_change"))
+    along = Window.partitionBy(*key).orderBy("frame")
+    level = changes.select(
+        *key, "frame",
+        F.sum("_change").over(along).alias("wards"),
+        (F.lead("frame", 1, frames + 1).over(along) - 1).alias("_last"),
+    ).filter((F.col("wards") > 0) & (F.col("frame") <= frames))
+    return level.select(
+        "cohort", F.explode(F.sequence("frame", "_last")).alias("frame"), "cell_x", "cell_y", "wards"
+    )
+
+
 # ---- queries over a tables folder -----------------------------------------
 
 
@@ -137,6 +179,11 @@ def ward_timing_profile(spark: SparkSession, tables: str) -> DataFrame:
     return timing_profile(read_match_log(spark, tables))
 
 
+def ward_map_frames(spark: SparkSession, tables: str) -> DataFrame:
+    """Wards standing on each part of the map at each hundredth of the match, per cohort: an animated ward map."""
+    return map_frames(read_match_log(spark, tables))
+
+
 # ---- what each analysis returns, as DuckDB statements over the same tables ----
 
 WARD_ROWS_SQL = with_matches("""
@@ -177,3 +224,14 @@ d AS (SELECT cohort, CAST(least(floor(wf.startTime / len * 10), 10) AS INTEGER)
 c AS (SELECT cohort, decile, count(*) AS wards FROM d GROUP BY ALL)
 SELECT cohort, decile, wards, wards / sum(wards) OVER (PARTITION BY cohort) AS share FROM c
 """, latest=True)
+
+WARD_MAP_FRAMES_SQL = with_matches("""
+WITH w AS (SELECT cohort, len, unnest(data.wardFrames) AS wf FROM m WHERE cohort IS NOT NULL AND len > 0 AND isfinite(len)),
+t AS (SELECT cohort, floor(wf.startTime / len * 1000 + 0.5) AS s, floor(wf.endTime / len * 1000 + 0.5) AS e,
+             CAST(floor(TRY_CAST(wf.x AS DOUBLE) / 500) AS INTEGER) AS cell_x,
+             CAST(floor(TRY_CAST(wf.y AS DOUBLE) / 500) AS INTEGER) AS cell_y
+      FROM w WHERE isfinite(TRY_CAST(wf.x AS DOUBLE)) AND isfinite(TRY_CAST(wf.y AS DOUBLE)))
+SELECT cohort, CAST(f AS INTEGER) AS frame, cell_x, cell_y, count(*) AS wards
+FROM t JOIN range(0, 101) r(f) ON s <= 10 * f AND 10 * f < e
+GROUP BY ALL
+""")
