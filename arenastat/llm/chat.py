@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arenastat.llm.columns import slices
+from arenastat.llm.columns import send, slices
 from arenastat.llm.tokens import SPLIT_PATTERN
 
 START, TEXT, END = "<|im_start|>", "<|im_text|>", "<|im_end|>"
@@ -98,7 +98,7 @@ def format_conversations(turns: DataFrame, ranks: dict[bytes, int]) -> DataFrame
     parts gives what encoding the whole would. Turns are ordered by turn, and equal ones by role and
     text. A null role or text counts as empty; rows without conv_id form a conversation.
     """
-    encoder = turns.sparkSession.sparkContext.broadcast(ChatEncoder(ranks))
+    encoder = send(turns.sparkSession, ChatEncoder(ranks))
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, part, held, chars = None, 0, [], 0
@@ -107,7 +107,7 @@ def format_conversations(turns: DataFrame, ranks: dict[bytes, int]) -> DataFrame
             columns = (batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))
             for conv, role, text in zip(*columns, strict=True):
                 if held and (conv != now or chars >= PART_CHARS):
-                    made.append((now, part, len(held), *encoder.value.encode(held)))
+                    made.append((now, part, len(held), *encoder().encode(held)))
                     part, held, chars = part + 1, [], 0
                 if conv != now:
                     now, part = conv, 0
@@ -116,7 +116,7 @@ def format_conversations(turns: DataFrame, ranks: dict[bytes, int]) -> DataFrame
             if made:
                 yield _batch(made)
         if held:
-            yield _batch([(now, part, len(held), *encoder.value.encode(held))])
+            yield _batch([(now, part, len(held), *encoder().encode(held))])
 
     return _ordered(turns).mapInArrow(render, _PARTS)
 
@@ -146,7 +146,7 @@ def digests(formatted: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     turns_sha256 covers role and text of each turn, each followed by a line feed; loss_sha256 and
     loss_chars the text under the loss mask; formatted_chars counts the text that the ids stand for.
     """
-    encoder = formatted.sparkSession.sparkContext.broadcast(ChatEncoder(ranks))
+    encoder = send(formatted.sparkSession, ChatEncoder(ranks))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = None
@@ -158,13 +158,13 @@ def digests(formatted: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                     done += [state] if state else []
                     state = [conv.as_py(), 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
                 ids, mask = ids.values.to_numpy(), loss.values.to_numpy(zero_copy_only=False)
-                text = encoder.value.decode(ids)
+                text = encoder().decode(ids)
                 for role, said in _TURN.findall(text):
                     state[1] += 1
                     state[2].update(f"{unescape(role)}\n{unescape(said)}\n".encode())
                 edges = np.flatnonzero(np.diff(np.concatenate(([False], mask, [False]))))
                 for a, b in edges.reshape(-1, 2):
-                    said = unescape(encoder.value.decode(ids[a:b]))
+                    said = unescape(encoder().decode(ids[a:b]))
                     state[3] += len(said)
                     state[4].update(said.encode())
                 state[5] += len(text)

@@ -3,15 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # Bytes of rows handled at once, unless a single row is longer.
 SLICE_BYTES = 500_000
 
 
+def send(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """Send a value to every executor; the function that is returned gives it to tasks.
+
+    The value is pickled here, together with the code of its classes, and read once by each Python worker.
+    Spark's own broadcast names the classes only, which fails where workers cannot import this package.
+    """
+    sent = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+
+    def received() -> Any:
+        held = sent.value
+        if "pickled" in held:
+            held["value"] = cloudpickle.loads(held.pop("pickled"))
+        return held["value"]
+
+    return received
+
+
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut record batches into parts of about `SLICE_BYTES`; a longer row gets a part of its own."""
     for batch in batches:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arenastat.llm.columns import add_columns
+from arenastat.llm.columns import add_columns, send
 from arenastat.llm.linear import sigmoid, svm
 from arenastat.sources.tables import read_table
 
@@ -119,10 +119,10 @@ def _trained(spark: SparkSession, x: np.ndarray, languages: list[str]) -> Langua
     known, of = np.array(languages, dtype=object), np.array([family.get(code, code) for code in languages], dtype=object)
     members = {name: sorted(set(known[of == name])) for name in sorted(set(of))}
     wanted = [(name, None, None) for name in members] + [(n, a, b) for n, codes in members.items() for a, b in combinations(codes, 2)]
-    shared = spark.sparkContext.broadcast((x, known, of))
+    shared = send(spark, (x, known, of))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        x, known, of = shared.value
+        x, known, of = shared()
         for batch in batches:
             for row in batch.to_pylist():
                 if row["a"] is None:
@@ -142,10 +142,10 @@ def _trained(spark: SparkSession, x: np.ndarray, languages: list[str]) -> Langua
 
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and `score` for each whole text; columns of those names are replaced."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = send(docs.sparkSession, model)
 
     def compute(part: pa.RecordBatch) -> dict[str, pa.Array]:
-        found, scores = shared.value.predict(part.column("text").to_pylist())
+        found, scores = shared().predict(part.column("text").to_pylist())
         return {"lang_pred": pa.array(found, pa.string()), "score": pa.array(scores, pa.float64())}
 
     return add_columns(docs, compute, {"lang_pred": T.StringType(), "score": T.DoubleType()})

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arenastat.llm.columns import add_columns, slices
+from arenastat.llm.columns import add_columns, send, slices
 from arenastat.sources.tables import read_table
 
 # Forms of credentials. "Letters in either case" means A-Z, so the patterns are ASCII-only.
@@ -131,11 +131,11 @@ def find_secrets(docs: DataFrame, ratio: MarkovRatio, text: str = "text") -> Dat
 
     A null or empty text has none. A column named `secrets` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ratio)
+    shared = send(docs.sparkSession, ratio)
 
     def compute(part: pa.RecordBatch) -> dict[str, pa.Array]:
         rows = [
-            [{"kind": KINDS[kind], "start": a, "end": b} for a, kind, b in spans_of(value, shared.value)]
+            [{"kind": KINDS[kind], "start": a, "end": b} for a, kind, b in spans_of(value, shared())]
             for value in part.column(text).to_pylist()
         ]
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -146,11 +146,11 @@ def find_secrets(docs: DataFrame, ratio: MarkovRatio, text: str = "text") -> Dat
 
 def redact(docs: DataFrame, ratio: MarkovRatio, mark: str = "[secret]") -> DataFrame:
     """Replace every secret in `text` by a mark and keep all other columns; `n_chars`, if there, is counted anew."""
-    shared = docs.sparkSession.sparkContext.broadcast(ratio)
+    shared = send(docs.sparkSession, ratio)
 
     def clean(value: str | None) -> str | None:
         out, at = [], 0
-        for a, _, b in spans_of(value, shared.value):
+        for a, _, b in spans_of(value, shared()):
             if a >= at:
                 out += [value[at:a], mark]
             at = max(at, b)

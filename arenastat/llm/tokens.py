@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arenastat.llm.columns import add_columns
+from arenastat.llm.columns import add_columns, send
 from arenastat.llm.hashing import PieceHasher, mix
 from arenastat.sources.tables import read_table
 
@@ -181,10 +181,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
 
     A column that already has the name `ids` is replaced.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(ranks))
+    encoder = send(docs.sparkSession, Encoder(ranks))
 
     def compute(part: pa.RecordBatch) -> dict[str, pa.Array]:
-        found, bounds = encoder.value.encode(part.column(text).to_pylist())
+        found, bounds = encoder().encode(part.column(text).to_pylist())
         return {ids: pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found, pa.int32()))}
 
     return add_columns(docs, compute, {ids: T.ArrayType(T.IntegerType())})
@@ -199,12 +199,13 @@ def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "ids", decoded:
     tokens = [token for token, _ in sorted(ranks.items(), key=lambda item: item[1])]
     if sorted(ranks.values()) != list(range(len(ranks))):
         raise ValueError("ranks must run from 0 without gaps")
-    table = docs.sparkSession.sparkContext.broadcast(
+    table = send(
+        docs.sparkSession,
         (np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([0, *map(len, tokens)]))
     )
 
     def compute(part: pa.RecordBatch) -> dict[str, pa.Array]:
-        data, ends = table.value
+        data, ends = table()
         column = part.column(ids)
         found = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
         counts = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arenastat.llm.columns import add_columns
+from arenastat.llm.columns import add_columns, send
 from arenastat.llm.hashing import PieceHasher
 from arenastat.llm.linear import SparseRows, logistic, sigmoid
 from arenastat.llm.shingles import joined
@@ -133,12 +133,12 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str]) -> Classifier
 
 def score(docs: DataFrame, chain: ClassifierChain, categories: list[str]) -> DataFrame:
     """Add the probability of each category for each whole text, as `p_<category>`; null texts score 0."""
-    shared = docs.sparkSession.sparkContext.broadcast(chain)
+    shared = send(docs.sparkSession, chain)
     names = [f"p_{c}" for c in categories]
 
     def compute(part: pa.RecordBatch) -> dict[str, pa.Array]:
         texts = part.column("text").to_pylist()
-        found = shared.value(texts) * np.array([[t is not None] for t in texts], float)
+        found = shared()(texts) * np.array([[t is not None] for t in texts], float)
         return {name: pa.array(column, pa.float64()) for name, column in zip(names, found.T, strict=True)}
 
     return add_columns(docs, compute, {name: T.DoubleType() for name in names})

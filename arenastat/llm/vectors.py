@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arenastat.llm.columns import add_columns, slices
+from arenastat.llm.columns import add_columns, send, slices
 from arenastat.llm.components import components, whole_groups, written
 from arenastat.sources.tables import read_table
 
@@ -132,10 +132,10 @@ def fit(nodes: DataFrame, width: int, count: int) -> tuple[MultiIndex, int]:
     sample = _matrix(drawn.toArrow().column("embedding"), width)
     index = MultiIndex(sample, int(min(MOST_CENTRES, max(1, np.ceil((count / CELL_VECTORS) ** 0.5)))))
     queries = sample[:: max(1, len(sample) // SAMPLE_QUERIES)]
-    shared = nodes.sparkSession.sparkContext.broadcast((index, queries))
+    shared = send(nodes.sparkSession, (index, queries))
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, queries = shared.value
+        index, queries = shared()
         left, right = index.distances(queries)
         counts = np.zeros(len(index.left) * len(index.right), np.int64)
         for part in slices(batches):
@@ -159,12 +159,12 @@ def fit(nodes: DataFrame, width: int, count: int) -> tuple[MultiIndex, int]:
 
 def _meetings(nodes: DataFrame, index: MultiIndex, visits: int, width: int) -> DataFrame:
     """Vectors dealt to the tasks in which they meet: rows (place, node, copies, embedding, visitor)."""
-    shared = nodes.sparkSession.sparkContext.broadcast(index)
+    shared = send(nodes.sparkSession, index)
 
     def compute(part: pa.RecordBatch) -> dict[str, pa.Array]:
         x = _matrix(part.column("embedding"), width)
-        visited = [shared.value.visits(x[i : i + 500], visits) for i in range(0, len(x), 500)]
-        return {"own": pa.array(shared.value.cells(x), pa.int64()), "visited": pa.array(list(np.concatenate(visited)), pa.list_(pa.int64()))}
+        visited = [shared().visits(x[i : i + 500], visits) for i in range(0, len(x), 500)]
+        return {"own": pa.array(shared().cells(x), pa.int64()), "visited": pa.array(list(np.concatenate(visited)), pa.list_(pa.int64()))}
 
     placed = written(add_columns(nodes, compute, {"own": T.LongType(), "visited": T.ArrayType(T.LongType())}), "cells")
     visitors = placed.select("node", "copies", "embedding", F.explode("visited").alias("cell"))
