@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from arenastat.sources.tables import read_table
 
+# A mean above this is drawn in parts, each by itself: a sum of Poisson counts is a Poisson count of the summed mean.
+MOST_AT_ONCE = 1000
+
 # Up to this many sources, their rates are sent to every task (some tens of MB); beyond, they are joined by a shuffle.
 MOST_SOURCES_SENT = 200_000
 
@@ -62,21 +65,31 @@ def mix_sources(
 ) -> DataFrame:
     """Repeat documents so that the sources meet their weights, and bring all copies into random order.
 
-    Returns the columns of `docs` and `copy` (from 1; an own column of that name is replaced).
-    Repeated rows with one doc_id are drawn alike.
+    Returns the columns of `docs` and `copy`, a number from 1 that tells the copies of a row apart (an own column of that
+    name is replaced). Repeated rows with one doc_id are drawn alike. Rows without a doc_id are drawn one by one, those
+    that are equal in every column as a group: the sum of their counts is a Poisson count of the summed mean. No array
+    holds more than about `MOST_AT_ONCE` copies.
     """
     rates = repetition_rates(docs, weights, temperature).select(F.col("source").alias("_source"), "rate")
     if rates.count() <= MOST_SOURCES_SENT:
         rates = F.broadcast(rates)
-    row = docs.select(F.struct(*(c for c in docs.columns if c != "copy")).alias("row"))
-    drawn = (
-        row.join(rates, F.col("row.source").eqNullSafe(F.col("_source")))
-        .withColumn("n", poisson(F.col("rate"), uniform(F.lit(seed), F.col("row.doc_id"))))
-        .where("n > 0")
-        .select("row", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy"))
+    row = F.struct(*(c for c in docs.columns if c != "copy")).alias("row")
+    known = docs.where("doc_id is not null").select(row, F.col("doc_id").alias("key"), F.lit(1).cast("long").alias("rows"))
+    unknown = docs.where("doc_id is null").select(row).groupBy("row").agg(F.count("*").alias("rows"))
+    unknown = unknown.select("row", F.xxhash64("row").cast(docs.schema["doc_id"].dataType).alias("key"), "rows")
+    mean = F.col("rate") * F.col("rows")
+    parts = F.greatest(F.ceil(mean / MOST_AT_ONCE), F.lit(1).cast("long"))
+    dealt = known.unionByName(unknown).join(rates, F.col("row.source").eqNullSafe(F.col("_source"))).select(
+        "row", "key", (mean / parts).alias("mean"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part")
+    )
+    at = F.when(F.col("part") == 0, uniform(F.lit(seed), F.col("key"))).otherwise(uniform(F.lit(seed), F.col("key"), F.col("part")))
+    drawn = dealt.withColumn("n", poisson(F.col("mean"), at)).where("n > 0").select(
+        "row", "key", "part", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("nth")
     )
-    place = F.xxhash64(F.lit(seed + 1), F.col("row.doc_id"), F.col("copy"))
-    return drawn.repartition(place).sortWithinPartitions(place).select("row.*", "copy")
+    # A part draws far fewer copies than twice its greatest mean, so the numbers of two parts never meet.
+    copies = drawn.select("row", "key", (F.col("part") * (2 * MOST_AT_ONCE) + F.col("nth")).alias("copy"))
+    place = F.xxhash64(F.lit(seed + 1), "key", "copy")
+    return copies.repartition(place).sortWithinPartitions(place).select("row.*", "copy")
 
 
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:

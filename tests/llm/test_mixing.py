@@ -45,7 +45,24 @@ def test_draws_do_not_depend_on_partitions(spark):
     assert one != sorted(map(tuple, mixing.mix_sources(table, seed=1).collect()))
 
 
+def test_rows_without_id_are_drawn_one_by_one(spark):
+    texts = spark.createDataFrame([(None, "a", f"text {i}") for i in range(2000)], "doc_id long, source string, text string")
+    equal = spark.createDataFrame([(None, "a", "same")] * 2000, texts.schema)
+    for seed in range(3):
+        counts = Counter(r.text for r in mixing.mix_sources(texts, seed=seed).collect())
+        assert sum(counts.values()) == pytest.approx(2000, rel=0.1)
+        assert len(counts) == pytest.approx(2000 * (1 - math.exp(-1)), rel=0.1)
+        assert mixing.mix_sources(equal, seed=seed).count() == pytest.approx(2000, rel=0.1)
+
+
+def test_many_copies_of_one_document(spark):
+    table = docs(spark, {"large": 9_999, "small": 1})
+    copies = [r["copy"] for r in mixing.mix_sources(table, {"large": 1, "small": 1}).where("source = 'small'").collect()]
+    assert len(copies) == len(set(copies)) == pytest.approx(5000, rel=0.08) and min(copies) == 1
+
+
 def test_odd_rows_and_empty_table(spark):
-    rows = spark.createDataFrame([(None, None, None)] * 50 + [(1, "", "x")] * 50, SCHEMA)
-    assert {r.source for r in mixing.mix_sources(rows).collect()} <= {None, ""}
+    rows = spark.createDataFrame([(None, None, None)] * 500 + [(i, "", "x") for i in range(500)], SCHEMA)
+    counts = Counter(r.source for r in mixing.mix_sources(rows).collect())
+    assert set(counts) == {None, ""} and all(n == pytest.approx(500, rel=0.2) for n in counts.values())
     assert mixing.mix_sources(rows.limit(0)).collect() == []
