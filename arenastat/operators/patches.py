@@ -20,15 +20,13 @@ def patch_periods(calendar: DataFrame) -> DataFrame:
 def assign_patch(df: DataFrame, date: str, calendar: DataFrame) -> DataFrame:
     """Add ``patch_version``: the patch with the latest release on or before ``date``.
 
-    Rows dated before the first release (or with a NULL date) are dropped. The
-    calendar is a dimension of a few dozen rows; it is broadcast and matched by
-    range, so each row checks the calendar once and no row is multiplied.
+    Rows dated before the first release (or with a NULL date) are dropped. The calendar, a dimension of a few dozen
+    rows, reaches every row as one array, so no join takes place.
     """
-    periods = F.broadcast(patch_periods(calendar))
-    cond = (F.col(date) >= F.col("released_on")) & (
-        F.col("next_released_on").isNull() | (F.col(date) < F.col("next_released_on"))
-    )
-    return df.join(periods, cond, "inner").drop("released_on", "next_released_on")
+    releases = patch_periods(calendar).agg(F.collect_list(F.struct("released_on", "patch_order", "patch_version")))
+    live = F.array_max(F.filter("_releases", lambda p: p["released_on"] <= F.col(date)))
+    found = df.withColumn("_releases", releases.scalar()).withColumn("_patch", live).filter(F.col("_patch").isNotNull())
+    return found.select(*df.columns, "_patch.patch_version", "_patch.patch_order")
 
 
 def nearest_patch(df: DataFrame, date: str, calendar: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from arenastat.plans.activity import (
     daily_pick_counts_from,
     running_totals,
 )
-from arenastat.plans.common import in_cohorts, with_start
+from arenastat.plans.common import in_cohorts, with_local_start, with_start
 from arenastat.plans.duckdb_sql import with_matches
 from arenastat.sources.scratch import scratch_dir, written
 from arenastat.sources.tables import read_match_log, read_table
@@ -433,23 +433,43 @@ def champion_series_reload(spark: SparkSession, tables: str, path: str | None =
     return read_champion_series(spark, out, read_table(spark, tables, "champion_roster"))
 
 
-def most_picked(m: DataFrame, roster: DataFrame) -> str | None:
-    """The roster champion picked most often in all matches, whatever their region and queue; ties: smallest id."""
-    picks = m.select(F.explode("champion_ids").alias("champion_id")).groupBy("champion_id").count()
-    first = restrict_to_roster(picks, roster).orderBy(F.desc("count"), "champion_id").first()
+def daily_choices(m: DataFrame) -> DataFrame:
+    """Picks and bans per cohort, local start date and champion, from one scan.
+
+    Matches outside the cohorts or without a usable start are counted too, under a NULL cohort or date. The result has
+    a row per key and day, however many matches there are.
+    """
+    def chosen(ids: F.Column, pick: int) -> F.Column:
+        return F.coalesce(F.transform(ids, lambda c: F.struct(c.alias("champion_id"), F.lit(pick).alias("pick"))), F.array())
+
+    bans = F.transform("banned_champions", lambda b: b["championID"])
+    started = with_local_start(m.withColumn("cohort", AF.cohort()))
+    rows = started.select(
+        "cohort", F.col("start_date").alias("date"), F.inline(F.concat(chosen(F.col("champion_ids"), 1), chosen(bans, 0)))
+    )
+    counts = rows.filter(F.col("champion_id").isNotNull()).groupBy("cohort", "date", "champion_id")
+    return counts.agg(F.sum("pick").alias("picks"), F.sum(1 - F.col("pick")).alias("bans"))
+
+
+def most_picked(counts: DataFrame, roster: DataFrame) -> str | None:
+    """The roster champion with the most `picks` in :func:`daily_choices`; ties: smallest id."""
+    picks = counts.groupBy("champion_id").agg(F.sum("picks").alias("picks")).filter("picks > 0")
+    first = restrict_to_roster(picks, roster).orderBy(F.desc("picks"), "champion_id").first()
     return first and first.champion_id
 
 
 def single_champion_series(spark: SparkSession, tables: str, champion_id: str | None = None) -> DataFrame:
     """One champion's daily picks, bans and share of running pick totals per cohort (the most picked one by default)."""
     m, roster = read_match_log(spark, tables), read_table(spark, tables, "champion_roster")
-    champion = F.lit(champion_id or most_picked(m, roster)).cast("string")
+    counts = daily_choices(m).checkpoint()
+    champion = F.lit(champion_id or most_picked(counts, roster)).cast("string")
     mine = F.col("champion_id") == champion
-    picks = daily_pick_counts_from(m)
+    dated = counts.filter(F.col("cohort").isNotNull() & F.col("date").isNotNull())
+    picks = dated.filter("picks > 0").select("cohort", "date", "champion_id", F.col("picks").alias("n"))
     own = F.sum(F.when(mine, F.col("n")).otherwise(0))
     shares = running_totals(picks).groupBy("cohort", "date").agg((own / F.sum("n")).alias("share"))
     picked = picks.where(mine).select("cohort", "date", F.col("n").alias("picks"))
-    banned = daily_ban_counts_from(m).where(mine).select("cohort", "date", F.col("n").alias("bans"))
+    banned = dated.where(mine).select("cohort", "date", "bans")
     series = shares.join(picked, ["cohort", "date"], "left").join(banned, ["cohort", "date"], "left")
     return with_champion_names(series.withColumn("champion_id", champion), roster).select(
         "cohort", "date", "champion_id", "champion_name",

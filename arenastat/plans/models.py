@@ -210,7 +210,7 @@ def length_features() -> Pipeline:
 
 
 def _regression() -> LinearRegression:
-    return LinearRegression(featuresCol="features", labelCol="length", regParam=0.1, elasticNetParam=0.0, solver="l-bfgs")
+    return LinearRegression(featuresCol="features", labelCol="length", regParam=0.1, elasticNetParam=0.0, solver="normal")
 
 
 # Ridge penalties tried; the one with the lowest validation error is kept.

@@ -88,20 +88,15 @@ def region_duration_histogram(m: DataFrame) -> DataFrame:
     return frequency(kept, ["game_type", "region"], "minutes")
 
 
-# ---- queries over a tables folder -----------------------------------------
-
-
-def duration_by_patch(spark: SparkSession, tables: str) -> DataFrame:
-    """Duration statistics in minutes per cohort and game patch."""
-    h = patch_duration_histogram(read_match_log(spark, tables), read_table(spark, tables, "patch_calendar"))
-    stats = weighted_summary(h, ["cohort", "patch_version"], "minutes")
+def patch_durations(m: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Duration statistics in minutes of deduplicated matches, per cohort and patch."""
+    stats = weighted_summary(patch_duration_histogram(m, calendar), ["cohort", "patch_version"], "minutes")
     return stats.select("cohort", "patch_version", "n", "mean", "median", "stddev", "min", "max")
 
 
-def duration_patch_ks(spark: SparkSession, tables: str) -> DataFrame:
-    """KS tests of duration between consecutive patches, per cohort."""
-    calendar = read_table(spark, tables, "patch_calendar")
-    h = patch_duration_histogram(read_match_log(spark, tables), calendar)
+def patch_duration_tests(m: DataFrame, calendar: DataFrame) -> DataFrame:
+    """KS tests of duration between each patch and the next, per cohort."""
+    h = patch_duration_histogram(m, calendar)
     ks = ks_two_sample(h, "patch_version", "minutes", patch_pairs(calendar), pair_keys=["cohort"])
     return ks.select(
         "cohort", F.col("group_a").alias("patch_a"), F.col("group_b").alias("patch_b"),
@@ -109,16 +104,32 @@ def duration_patch_ks(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def region_duration_ks_matrix(spark: SparkSession, tables: str) -> DataFrame:
-    """KS tests of duration between every two grouped regions, within ranked and within unranked play."""
-    h = region_duration_histogram(read_match_log(spark, tables))
-    ks = ks_two_sample(h, "region", "minutes", region_pairs(spark), pair_keys=["game_type"])
+def region_duration_tests(m: DataFrame) -> DataFrame:
+    """KS tests of duration between every two grouped regions, within each game type."""
+    ks = ks_two_sample(region_duration_histogram(m), "region", "minutes", region_pairs(m.sparkSession), pair_keys=["game_type"])
     return ks.select(
         "game_type", F.col("group_a").alias("region_a"), F.col("group_b").alias("region_b"),
         "n_a", "n_b", "statistic", "p_value",
     )
 
 
+# ---- queries over a tables folder -----------------------------------------
+
+
+def duration_by_patch(spark: SparkSession, tables: str) -> DataFrame:
+    """Duration statistics in minutes per cohort and game patch."""
+    return patch_durations(read_match_log(spark, tables), read_table(spark, tables, "patch_calendar"))
+
+
+def duration_patch_ks(spark: SparkSession, tables: str) -> DataFrame:
+    """KS tests of duration between consecutive patches, per cohort."""
+    return patch_duration_tests(read_match_log(spark, tables), read_table(spark, tables, "patch_calendar"))
+
+
+def region_duration_ks_matrix(spark: SparkSession, tables: str) -> DataFrame:
+    """KS tests of duration between every two grouped regions, within ranked and within unranked play."""
+    return region_duration_tests(read_match_log(spark, tables))
+
 
 def duration_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Percentage of matches at each rounded duration in minutes, per cohort."""

@@ -3,17 +3,13 @@ totals, first-seen deduplication and the landing-feed ingest."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from arenastat import functions as AF
-from arenastat.operators.dedupe import PRESENCE_TIE_BREAK, TIE_BREAK
+from arenastat.operators.dedupe import earliest_stored
 from arenastat.plans.activity import daily_pick_counts_from, duration_histogram, running_totals
 from arenastat.plans.common import in_continents, with_start
 from arenastat.plans.feed import base_rows, feed_rows, merge_rows
@@ -156,65 +152,32 @@ def read_running_pick_totals(spark: SparkSession, output: str) -> DataFrame:
 
 # ---- first copy of every match ----------------------------------------------------
 
-_NESTED = {
-    "champion_ids": MATCH_SCHEMA["champion_ids"].dataType,
-    "banned_champions": MATCH_SCHEMA["banned_champions"].dataType,
-    "data": MATCH_SCHEMA["data"].dataType,
-}
-_FLAT_SCHEMA = T.StructType(
-    [T.StructField(f.name, T.StringType() if f.name in _NESTED else f.dataType) for f in MATCH_SCHEMA.fields]
-)
-_SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
 def start_first_seen_matches(
     spark: SparkSession, source: str, checkpoint: str, output: str,
     available_now: bool = True, interval: str = "1 minute", files_per_batch: int = 1,
 ) -> StreamingQuery:
-    """Append the first copy of each match_id to ``output``; seen ids are kept in the state store.
+    """Add the first copy of each match_id to ``output``.
 
-    Within a batch the copy with the earliest storage time (then smallest file)
-    wins. Nested columns travel through the per-key function as JSON text.
+    Within a batch the copy with the earliest storage time (then smallest file) wins. Matches that an earlier batch
+    has stored are left out by a join with the stored ids. Batch ``N`` always replaces folder ``batch_id=N`` and looks
+    only at the batches before it, so a batch that is repeated after a stop gives the same rows.
     """
-
-    tie_break = list(TIE_BREAK)
-    presence = list(PRESENCE_TIE_BREAK)
-
-    def first_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Defined here so that it is shipped to Python workers by value. The key's
-        # rows arrive in Arrow chunks; only the best row so far is kept, so memory
-        # stays bounded however many copies one match has.
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        flags = [f"_has_{c}" for c in presence]
-        order = ["ingested_at", "source_file", *tie_break, *flags]
-        best = None
-        for chunk in batches:
-            candidates = chunk if best is None else pd.concat([best, chunk], ignore_index=True)
-            for c, f in zip(presence, flags):
-                candidates[f] = candidates[c].notna()
-            best = candidates.sort_values(order, kind="stable", na_position="first").head(1).drop(columns=flags)
-        if best is not None:
-            state.update((True,))
-            yield best
-
-    stream = file_stream(spark, source, MATCH_SCHEMA, files_per_batch)
-    flat = stream.select(*[F.to_json(c).alias(c) if c in _NESTED else F.col(c) for c in stream.columns])
-    firsts = flat.groupBy("match_id").applyInPandasWithState(
-        first_copy, _FLAT_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    nested = firsts.select(
-        *[F.from_json(c, _NESTED[c]).alias(c) if c in _NESTED else F.col(c) for c in _FLAT_SCHEMA.names]
-    )
-    writer = nested.writeStream.outputMode("append").format("parquet").option("path", output)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        firsts = earliest_stored(batch)
+        if batch_id:
+            before = read_first_seen_matches(spark, output, with_batch=True).filter(F.col("batch_id") < batch_id)
+            firsts = firsts.join(before.select("match_id"), "match_id", "left_anti").select(*MATCH_SCHEMA.names)
+        firsts.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
+
+    writer = file_stream(spark, source, MATCH_SCHEMA, files_per_batch).writeStream.foreachBatch(add)
     return _start(writer, checkpoint, available_now, interval)
 
 
-def read_first_seen_matches(spark: SparkSession, output: str) -> DataFrame:
-    """The first copies appended so far."""
-    return spark.read.schema(MATCH_SCHEMA).parquet(output)
+def read_first_seen_matches(spark: SparkSession, output: str, with_batch: bool = False) -> DataFrame:
+    """The first copies stored so far, with the ``batch_id`` that added each if asked for."""
+    schema = T.StructType([*MATCH_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+    rows = spark.read.schema(schema).parquet(output)
+    return rows if with_batch else rows.drop("batch_id")
 
 
 # ---- landing feed ingest ------------------------------------------------------------

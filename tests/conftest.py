@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("match_log", "match_feed", "champion_roster", "patch_calendar", "region_groups")
+TABLES = ("match_log", "match_results", "match_feed", "champion_roster", "patch_calendar", "region_groups")
 
 
 def data_dir() -> str:
