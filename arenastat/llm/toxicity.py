@@ -148,10 +148,13 @@ CATEGORIES = ["low_quality", "toxic"]
 REJECTED_FROM = 0.5
 
 
-def score_by_labels(docs: DataFrame, spark: SparkSession, tables: str) -> DataFrame:
-    """Score `docs` with a chain (low quality, then toxic) fitted on the folder's `labels`."""
+def score_by_labels(docs: DataFrame, spark: SparkSession, tables: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Score `docs` with a chain (low quality, then toxic) fitted on the folder's `labels`.
+
+    The labels are those of `labelled` documents, by default of `docs` themselves.
+    """
     labels = read_table(spark, tables, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
-    return score(docs, fit(docs, labels, CATEGORIES), CATEGORIES)
+    return score(docs, fit(docs if labelled is None else labelled, labels, CATEGORIES), CATEGORIES)
 
 
 def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,20 +1,19 @@
 """Judging URLs by rules, and where none fits, by what is known of similar paths of the same host.
 
-The paths of a host form a tree of templates: segments that vary become wildcards. Templates whose share
-of blocked pages is alike are merged into the template above them. Pages are labelled by the rules, and where
-none fits, by whether their host's name or their text is about gambling, pornography or the sale of drugs.
-A template is rejected if nearly all of its labelled pages are bad, with the share drawn towards what the
-host's pages show where there are few.
+The paths of a host form a tree of templates: segments that vary become wildcards. Templates whose share of blocked
+pages is alike are merged into the template above them. Pages are labelled by the rules, and where none fits, by a
+classifier that reads their text. A template is rejected if nearly all of its labelled pages are bad, with the share drawn
+towards that of the host's pages where there are few.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arenastat.llm import toxicity
 from arenastat.llm.components import written
 from arenastat.sources.tables import read_table
 
@@ -27,15 +26,9 @@ RULES = (
     ("net/fr/", "block"),
 )
 
-# Words of hosts and texts that a corpus should not be drawn from; a text needs several different ones.
-HARMFUL = (
-    "adult", "bet", "bets", "betting", "casino", "casinos", "cialis", "escorts", "gambling", "jackpot", "nude", "pills", "poker",
-    "porn", "roulette", "sex", "slots", "viagra", "xxx",
-)
-LEAST_HARMFUL_WORDS = 4
-
-# A segment that fewer of its node's pages have is variable, as is any with a digit.
-LEAST_SHARE = 0.05
+# A segment is variable if fewer pages, or a smaller share of those that agree on the segment before, have it in its
+# place. So is any with a digit.
+LEAST_PAGES, LEAST_SHARE = 5, 0.05
 # Templates are alike if their blocked shares differ by fewer standard errors.
 ALIKE = 2.0
 # So many pages of the share that the host's pages show are added to each template's own.
@@ -68,15 +61,36 @@ def _segments(path: Column) -> Column:
     return F.transform(F.filter(F.split(path, "/"), lambda s: s != ""), lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
 
 
-def harmful_host(host: Column) -> Column:
-    """Whether a word of the host's name is harmful."""
-    return host.rlike(rf"(?:^|[.-])(?:{'|'.join(HARMFUL)})(?:[.-]|$)")
+def page_text(html: Column) -> Column:
+    """What a page says, without its tags."""
+    return F.regexp_replace(html, "<[^<>]*>", " ")
+
 
+def _templates(forms: DataFrame) -> DataFrame:
+    """Add each form's `template`: its segments, with those that vary within the host replaced by wildcards.
 
-def harmful_text(text: Column) -> Column:
-    """Whether a text or page has several different harmful words; null if there is none to judge."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(rf"\b(?:{'|'.join(HARMFUL)})\b"), F.lit(0))
-    return F.when(text.isNotNull(), F.size(F.array_distinct(words)) >= LEAST_HARMFUL_WORDS)
+    A form adds one row for each of its segments, and all levels of the tree are counted at once, so endless paths, as
+    crawler traps make them, cost as much as they are long.
+    """
+    # Each segment takes the one before it along, so that no row has to carry its whole path.
+    places = F.transform(
+        "segments", lambda s, i: F.struct(s.alias("segment"), F.when(i > 0, F.get("segments", i - 1)).otherwise("").alias("before"))
+    )
+    steps = (
+        forms.select("host", F.xxhash64("host", "segments").alias("form"), "pages", places.alias("places"))
+        .select("host", "form", "pages", F.posexplode("places").alias("level", "place")).select("host", "form", "pages", "level", "place.*")
+    )
+    counts = steps.groupBy("host", "level", "before", "segment").agg(F.sum("pages").alias("own"))
+    nodes = counts.groupBy("host", "level", "before").agg((F.sum("own") * LEAST_SHARE).alias("least"))
+    key = ["host", "level", "before"]
+    fixed = counts.where(F.col("own") >= LEAST_PAGES).join(nodes, key).where("own >= least").select(*key, "segment", F.lit(True).alias("fixed"))
+    named = steps.join(fixed, [*key, "segment"], "left").groupBy("form").agg(
+        F.sort_array(F.collect_list(F.struct("level", F.when(F.col("fixed"), F.col("segment")).otherwise("*").alias("name")))).alias("steps")
+    )
+    path = F.concat(F.lit("/"), F.array_join("steps.name", "/"))
+    return forms.withColumn("form", F.xxhash64("host", "segments")).join(named, "form", "left").select(
+        *forms.columns, F.coalesce(path, F.lit("")).alias("template")
+    )
 
 
 def path_templates(pages: DataFrame) -> DataFrame:
@@ -86,36 +100,17 @@ def path_templates(pages: DataFrame) -> DataFrame:
     speaks for other paths of the host.
 
     Returns for each host and form of `segments` its template and the template's smoothed blocked share.
-    Works on one row per form, so a host with a large part of all pages adds few rows. Each level of the tree
-    is written out, as the next one reads it three times; there are as many as branches go on to differ.
+    Works on one row per form, so a host with a large part of all pages adds few rows.
     """
     bad, shown_bad = (F.sum(F.coalesce(c, F.lit(0))) for c in ("blocked", "shown"))
     forms = pages.groupBy("host", "segments").agg(
         F.count("*").alias("pages"), F.count("blocked").alias("known"), bad.alias("bad"),
         F.count("shown").alias("shown"), shown_bad.alias("shown_bad"),
     )
-    left, done, level = written(forms.withColumn("node", F.lit("")), "paths"), [], 0
-    while not left.isEmpty():
-        here = left.withColumn("here", F.coalesce(F.get("segments", F.lit(level)), F.lit("")))
-        nodes = here.groupBy("host", "node").agg(F.sum("pages").alias("node_pages"), F.count("*").alias("node_forms"))
-        children = (
-            here.groupBy("host", "node", "here").agg(F.sum("pages").alias("own")).join(nodes, ["host", "node"])
-            .select("host", "node", "here", (F.col("own") >= LEAST_SHARE * F.col("node_pages")).alias("fixed"), "node_forms")
-        )
-        # What is alone in its node has nothing left to be told from.
-        alone = F.col("node_forms") == 1
-        rest = F.concat(F.lit("/"), F.array_join(F.slice("segments", level + 1, F.greatest(F.size("segments"), F.lit(1))), "/"))
-        name = F.when(F.col("here") == "", "").when(alone, rest).when(F.col("fixed"), F.concat(F.lit("/"), "here")).otherwise("/*")
-        named = here.join(children, ["host", "node", "here"]).select(
-            *(c for c in left.columns if c != "node"), F.concat("node", name).alias("node"), (alone | (F.col("here") == "")).alias("ended")
-        )
-        named = written(named, "paths")
-        done.append(named.where("ended").drop("ended"))
-        left, level = named.where("not ended").drop("ended"), level + 1
-    forms = reduce(DataFrame.unionByName, done, left)
+    forms = written(_templates(written(forms, "paths")), "paths")
 
     sums = [F.sum(c).alias(c) for c in ("known", "bad")]
-    templates = forms.groupBy("host", F.col("node").alias("template")).agg(*sums)
+    templates = forms.groupBy("host", "template").agg(*sums)
     # The template above has the last fixed segment set free.
     templates = templates.withColumn("above", F.regexp_replace("template", r"^(.*)/[^/*]+((?:/\*)*)$", "$1/*$2"))
     pooled = templates.groupBy("host", "above").agg(F.try_divide(F.sum("bad"), F.sum("known")).alias("rate"))
@@ -130,21 +125,21 @@ def path_templates(pages: DataFrame) -> DataFrame:
         "host", "group", ((F.col("bad") + PRIOR_PAGES * F.col("prior")) / (F.col("known") + PRIOR_PAGES)).alias("blocked_share")
     )
     judged = merged.join(shares, ["host", "group"]).select("host", "template", "blocked_share")
-    return forms.withColumnRenamed("node", "template").join(judged, ["host", "template"]).select("host", "segments", "template", "blocked_share")
+    return forms.join(judged, ["host", "template"]).select("host", "segments", "template", "blocked_share")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], harmful: str | None = None) -> DataFrame:
     """Give each row's URL a verdict, `allow` or `block`: that of the longest fitting rule, else of its template.
 
-    The template trees are labelled by the rules' verdicts, then by harmful hosts and the boolean column `harmful`
-    (null: not known), if one is named. Adds host, path, rule (null if none fits), verdict
+    The template trees are labelled by the rules' verdicts, then by the boolean column `harmful` (null: not known), if
+    one is named. Adds host, path, rule (null if none fits), verdict
     and template; columns of those names are replaced.
     """
     added = ("host", "path", "rule", "verdict", "template")
     host, path = split_url(F.col("url"))
     split = pages.select(F.struct(*(c for c in pages.columns if c not in added)).alias("row"), host.alias("host"), path.alias("path"))
     ruled = split.withColumn("found", longest_rule(F.col("host"), F.col("path"), rules)).withColumn("segments", _segments(F.col("path")))
-    shown = F.when(harmful_host(F.col("host")), True).otherwise(F.col(f"row.{harmful}") if harmful else F.lit(None)).cast("int")
+    shown = (F.col("row")[harmful] if harmful else F.lit(None)).cast("int")
     blocked = F.coalesce((F.col("found.verdict") == "block").cast("int"), shown)
     templates = path_templates(ruled.select("host", "segments", blocked.alias("blocked"), shown.alias("shown")))
     learned = F.when(F.col("blocked_share") >= REJECTED_FROM, "block").otherwise("allow")
@@ -154,6 +149,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], harmful: str
 
 
 def judged_pages(spark: SparkSession, tables: str) -> DataFrame:
-    """Judge the URL of every page; returns page_id, host, path, rule, verdict and template."""
-    pages = read_table(spark, tables, "pages").select("page_id", "url", harmful_text(F.col("html")).alias("harmful"))
-    return judge_urls(pages, RULES, "harmful").drop("url", "harmful")
+    """Judge the URL of every page; returns page_id, host, path, rule, verdict and template.
+
+    Pages that no rule covers are labelled by the toxicity chain, fitted on the folder's labelled documents.
+    """
+    pages = read_table(spark, tables, "pages").select("page_id", "url", page_text(F.col("html")).alias("text"))
+    scored = toxicity.score_by_labels(pages, spark, tables, read_table(spark, tables, "documents"))
+    harmful = F.when(F.col("text").isNotNull(), F.col("p_toxic") >= toxicity.REJECTED_FROM)
+    labelled = written(scored.select("page_id", "url", harmful.alias("harmful")), "pages")
+    return judge_urls(labelled, RULES, "harmful").drop("url", "harmful")
