@@ -230,23 +230,20 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
 
     Returns a row for each row: vec_id, n_links (other rows linked directly), component_id (the smallest vec_id
     reachable by links) and kept, which is true for the row of that id. Equal vectors are compared once for all
-    of them. A vector that is null, zero, or has null or non-finite components is linked with nothing, nor is
-    one whose length differs from that of most vectors.
+    of them. Vectors of different lengths are not linked; each length has an index of its own. A vector that is null,
+    zero, or has null or non-finite components is linked with nothing.
     """
     rows = written(distinct_vectors(vectors), "vectors")
     usable = rows.where("same is not null and vec_id is not null")
-    widths = usable.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    width = widths.width if widths else 0
-    same = usable.where(F.size("embedding") == width).groupBy("same").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    same = usable.groupBy("same").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     nodes = written(
         usable.select("same", "vec_id", "embedding").join(same, "same").where("vec_id = node").dropDuplicates(["node"])
-        .select("node", "copies", "embedding"), "nodes",
+        .select("node", "copies", F.size("embedding").alias("width"), "embedding"), "nodes",
     )
-    count = nodes.count()
-    if count:
-        found = written(find_links(nodes, width, count), "links")
-    else:
-        found = vectors.sparkSession.createDataFrame([], "a long, b long, n long")
+    found = vectors.sparkSession.createDataFrame([], "a long, b long, n long")
+    for width, count in nodes.groupBy("width").count().where("count > 1").orderBy("width").collect():
+        alike = nodes.where(F.col("width") == width).drop("width")
+        found = found.unionByName(written(find_links(alike, width, count), "links"))
     linked = found.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("near"))
     groups = components(found.where("b is not null").select("a", "b"))
     known = same.join(linked, "node", "left").join(groups, "node", "left").select(

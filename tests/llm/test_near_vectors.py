@@ -67,6 +67,16 @@ def test_enough_cells_are_visited_where_neighbours_are_rare(spark):
     assert (visited == index.cells(near)[:, None]).any(axis=1).mean() >= 0.99
 
 
+def test_each_length_is_linked_on_its_own(spark):
+    """Vectors of a rare length are linked too, but never with those of another length that begin alike."""
+    common = [(i, [1.0, float(i), 0.0, 0.0]) for i in range(40)]
+    rare = [(100, [1.0, 2.0]), (101, [2.0, 4.0]), (102, [1.0, 2.1]), (103, [2.0, -1.0]), (200, [3.0]), (201, [0.5]), (202, [-1.0]), (300, [1.0] * 7)]
+    rows = spark.createDataFrame([(i, v, 0) for i, v in common + rare], SCHEMA)
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_vectors(rows).collect()}
+    want = expected(common) | expected(rare[:4]) | expected(rare[4:7]) | {300: (0, 300)}
+    assert found == want and found[101] == (2, 100) and found[201] == (1, 200)
+
+
 def test_odd_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert vectors.near_vectors(empty).collect() == []
