@@ -43,10 +43,18 @@ def features(hasher: PieceHasher, text: str | None) -> np.ndarray:
     return np.unique(hashes % np.uint64(_BUCKETS)).astype(np.int32)
 
 
+def _counts(rows: list[np.ndarray]) -> np.ndarray:
+    """How many rows have each bucket, counted a thousand rows at a time, so that no copy of all rows is made."""
+    total = np.zeros(_BUCKETS, np.int64)
+    for start in range(0, len(rows), 1000):
+        total += np.bincount(np.concatenate(rows[start : start + 1000]), minlength=_BUCKETS)
+    return total
+
+
 def _telling(rows: list[np.ndarray], y: np.ndarray, least: float = 10.8) -> np.ndarray:
     """Buckets whose presence depends on the label (chi-squared with one degree of freedom, at least three rows)."""
-    all_, n = np.bincount(np.concatenate([*rows, np.empty(0, np.int32)]), minlength=_BUCKETS), len(rows)
-    ones = np.bincount(np.concatenate([*(r for r, v in zip(rows, y, strict=True) if v), np.empty(0, np.int32)]), minlength=_BUCKETS)
+    all_, n = _counts(rows), len(rows)
+    ones = _counts([r for r, v in zip(rows, y, strict=True) if v])
     p = y.mean() if n else 0.0
     spread = all_ * p * (1 - p) * np.maximum(1e-9, 1 - all_ / max(1, n))
     return np.flatnonzero((all_ >= 3) & ((ones - all_ * p) ** 2 > least * spread))
