@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arenastat.llm.columns import add_columns, send
+from arenastat.llm.components import written
 from arenastat.llm.hashing import PieceHasher
 from arenastat.llm.linear import SparseRows, logistic, sigmoid
 from arenastat.llm.shingles import joined
@@ -55,16 +56,20 @@ def _telling(rows: list[np.ndarray], y: np.ndarray, least: float = 10.8) -> np.n
 class LinkModel:
     """One model of the chain: a logistic regression on telling buckets and earlier probabilities.
 
-    Fitted on no rows, it gives probability 0: nothing is held against a text without evidence.
+    Without weights it gives probability 0: nothing is held against a text without evidence.
     """
 
-    def __init__(self, rows: list[np.ndarray], earlier: np.ndarray, y: np.ndarray) -> None:
-        self.fitted = len(y) > 0
-        telling = _telling(rows, y)
-        self.width = len(telling)
+    def __init__(self, telling: np.ndarray, weights: np.ndarray) -> None:
+        self.telling, self.width, self.weights = telling, len(telling), weights
         self.columns = np.full(_BUCKETS, -1, np.int32)  # the column of each telling bucket
         self.columns[telling] = np.arange(self.width)
-        self.weights = logistic(self._sparse(rows), self._dense(earlier), y)
+
+    @classmethod
+    def fit(cls, rows: list[np.ndarray], earlier: np.ndarray, y: np.ndarray) -> LinkModel:
+        link = cls(_telling(rows, y), np.empty(0))
+        if len(y):
+            link.weights = logistic(link._sparse(rows), link._dense(earlier), y)
+        return link
 
     def _sparse(self, rows: list[np.ndarray]) -> SparseRows:
         return SparseRows([(found := self.columns[r])[found >= 0] for r in rows], self.width)
@@ -74,33 +79,17 @@ class LinkModel:
         return np.column_stack((earlier, np.ones(len(earlier))))
 
     def __call__(self, rows: list[np.ndarray], earlier: np.ndarray) -> np.ndarray:
-        if not self.fitted:
+        if not len(self.weights):
             return np.zeros(len(rows))
         sparse, dense = self.weights[: self.width], self.weights[self.width :]
         return sigmoid(self._sparse(rows).times(sparse) + self._dense(earlier) @ dense)
 
 
 class ClassifierChain:
-    """Predicts the categories in their order. Labels may be missing (NaN); such rows are skipped for that category."""
-
-    def __init__(self, rows: list[np.ndarray], labels: np.ndarray, fold: np.ndarray) -> None:
-        self.links: list[LinkModel] = []
-        self.hasher = PieceHasher()
-        earlier = np.zeros((len(rows), 0))
-        for y in labels.T:
-            held_out = np.zeros(len(rows))
-            for part in range(FOLDS):
-                held_out[fold == part] = self._fit(rows, earlier, y, fold != part)(
-                    [r for r, f in zip(rows, fold, strict=True) if f == part], earlier[fold == part]
-                )
-            self.links.append(self._fit(rows, earlier, y, np.ones(len(rows), bool)))
-            earlier = np.column_stack((earlier, held_out))
-        self.held_out = earlier
+    """Predicts the categories in their order, each from the text and the probabilities of those before it."""
 
-    @staticmethod
-    def _fit(rows: list[np.ndarray], earlier: np.ndarray, y: np.ndarray, used: np.ndarray) -> LinkModel:
-        used = used & ~np.isnan(y)
-        return LinkModel([r for r, u in zip(rows, used, strict=True) if u], earlier[used], y[used])
+    def __init__(self, links: list[LinkModel]) -> None:
+        self.links, self.hasher = links, PieceHasher()
 
     def __call__(self, texts: list[str | None]) -> np.ndarray:
         rows = [features(self.hasher, text) for text in texts]
@@ -110,11 +99,10 @@ class ClassifierChain:
         return found
 
 
-def fit(docs: DataFrame, labels: DataFrame, categories: list[str]) -> ClassifierChain:
-    """Fit the chain on the labelled documents, over a sample drawn by a hash of doc_id.
+def labelled_sample(docs: DataFrame, labels: DataFrame, categories: list[str]) -> DataFrame:
+    """Labelled documents drawn by a hash of doc_id: doc_id, x (buckets of the text), the categories and fold.
 
-    `labels` has doc_id and a 0/1 column for each category; of repeated ids, the largest label counts.
-    A category without labelled documents has probability 0 for every text.
+    Rows that share a doc_id count as one document.
     """
     known = labels.where("doc_id is not null").groupBy("doc_id").agg(*(F.max(c).cast("double").alias(c) for c in categories))
     share = min(1.0, SAMPLE_DOCUMENTS / max(1, known.count()))
@@ -125,10 +113,55 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str]) -> Classifier
     def compute(part: pa.RecordBatch) -> dict[str, pa.Array]:
         return {"x": pa.array([features(hasher, t).tobytes() for t in part.column("text").to_pylist()], pa.binary())}
 
-    labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    rows = add_columns(labelled, compute, {"x": T.BinaryType()}).drop("text").orderBy("doc_id", "x").collect()
-    y = np.array([[np.nan if r[c] is None else r[c] for c in categories] for r in rows], float).reshape(len(rows), len(categories))
-    return ClassifierChain([np.frombuffer(r.x, np.int32) for r in rows], y, np.arange(len(rows)) % FOLDS)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(drawn.select("doc_id")), "doc_id", "left_semi")
+    texts = add_columns(labelled, compute, {"x": T.BinaryType()}).groupBy("doc_id").agg(F.min("x").alias("x"))
+    fold = F.pmod(F.xxhash64(F.lit("toxicity fold"), "doc_id"), F.lit(FOLDS)).cast("int")
+    return texts.join(F.broadcast(drawn), "doc_id").withColumn("fold", fold)
+
+
+def trained_link(sample: DataFrame, category: str, earlier: list[np.ndarray]) -> tuple[LinkModel, np.ndarray]:
+    """Train the model of one category, and one for each fold that does not see that fold, each in a task of its own.
+
+    Returns the model and the probabilities out of fold for all documents of the sample, in the order of doc_id;
+    `earlier` holds those of the categories before. Documents without a label for the category are not learned from.
+    """
+    shared = send(sample.sparkSession, earlier)
+
+    def train(table: pa.Table) -> pa.Table:
+        table = table.sort_by("doc_id")
+        part, fold, y = table.column("part")[0].as_py(), table.column("fold").to_numpy(), table.column(category).to_numpy()
+        rows = [np.frombuffer(x, np.int32) for x in table.column("x").to_pylist()]
+        known = np.column_stack((np.empty((len(rows), 0)), *shared()))
+        used, left = np.flatnonzero((fold != part) & ~np.isnan(y)), np.flatnonzero(fold == part)
+        link = LinkModel.fit([rows[i] for i in used], known[used], y[used])
+        found = {"telling": link.telling, "weights": link.weights, "left": left, "found": link([rows[i] for i in left], known[left])}
+        return pa.table({"part": pa.array([part], pa.int32())} | {k: pa.array([v.tobytes()], pa.binary()) for k, v in found.items()})
+
+    copies = sample.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(FOLDS))))  # the last copy leaves out no fold
+    kinds = "part int, telling binary, weights binary, left binary, found binary"
+    link, places, found = LinkModel(np.empty(0, np.int64), np.empty(0)), [np.empty(0, np.int64)], [np.empty(0)]
+    for row in copies.groupBy("part").applyInArrow(train, kinds).collect():
+        if row.part == FOLDS:
+            link = LinkModel(np.frombuffer(row.telling, np.int64), np.frombuffer(row.weights))
+        places.append(np.frombuffer(row.left, np.int64))
+        found.append(np.frombuffer(row.found))
+    return link, np.concatenate(found)[np.argsort(np.concatenate(places))]
+
+
+def fit(docs: DataFrame, labels: DataFrame, categories: list[str]) -> ClassifierChain:
+    """Fit the chain on the labelled documents, over a sample drawn by a hash of doc_id.
+
+    `labels` has doc_id and a 0/1 column for each category; of repeated ids, the largest label counts.
+    A category without labelled documents has probability 0 for every text. Only weights and the sample's
+    probabilities reach this process.
+    """
+    sample = written(labelled_sample(docs, labels, categories), "labelled")
+    links, earlier = [], []
+    for category in categories:
+        link, found = trained_link(sample, category, earlier)
+        links.append(link)
+        earlier.append(found)
+    return ClassifierChain(links)
 
 
 def score(docs: DataFrame, chain: ClassifierChain, categories: list[str]) -> DataFrame:

@@ -29,14 +29,29 @@ def test_held_out_documents_are_told_apart(spark):
     assert sum(b for _, b in right) >= 0.97 * len(new)
 
 
-def test_later_models_use_earlier_probabilities():
-    rows = [toxicity.features(toxicity.PieceHasher(), t) for _, t, _, _ in documents(400, 3)]
-    spam = toxicity.np.array([s for *_, s, _ in documents(400, 3)], float)
-    fold = toxicity.np.arange(400) % toxicity.FOLDS
-    chain = toxicity.ClassifierChain(rows, toxicity.np.column_stack((spam, spam)), fold)
-    later = chain.links[1]
+def test_later_models_use_earlier_probabilities(spark):
+    known = list(documents(400, 3))
+    docs = spark.createDataFrame([(i, t) for i, t, _, _ in known], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, s, s) for i, _, s, _ in known], "doc_id long, spam int, again int")
+    sample = toxicity.labelled_sample(docs, labels, ["spam", "again"])
+    _, held_out = toxicity.trained_link(sample, "spam", [])
+    assert sum((p >= 0.5) == s for p, (_, _, s, _) in zip(held_out, known, strict=True)) > 0.95 * len(known)
+    later, _ = toxicity.trained_link(sample, "again", [held_out])
     assert later.weights[later.width] > 0.5  # the weight of the first category's probability
-    assert ((chain.held_out[:, 0] >= 0.5) == spam).mean() > 0.95
+
+
+def test_probabilities_out_of_fold_do_not_depend_on_own_labels(spark):
+    known = list(documents(300, 4))
+    docs = spark.createDataFrame([(i, t) for i, t, _, _ in known], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, s) for i, _, s, _ in known], "doc_id long, spam int")
+    sample = toxicity.labelled_sample(docs, labels, ["spam"]).persist()
+    fold = [r.fold for r in sample.orderBy("doc_id").collect()]
+    other = sample.withColumn("spam", toxicity.F.when(toxicity.F.col("fold") == 1, 1 - toxicity.F.col("spam")).otherwise(toxicity.F.col("spam")))
+    before, after = (toxicity.trained_link(s, "spam", [])[1] for s in (sample, other))
+    sample.unpersist()
+    same = [b == a for b, a, f in zip(before, after, fold, strict=True) if f == 1]
+    assert len(same) > 30 and all(same)
+    assert not all(before == after)
 
 
 def test_odd_rows(spark):
