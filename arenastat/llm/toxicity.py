@@ -44,10 +44,17 @@ def features(hasher: PieceHasher, text: str | None) -> np.ndarray:
     return np.unique(hashes % np.uint64(_BUCKETS)).astype(np.int32)
 
 
+def _counts(rows: list[np.ndarray]) -> np.ndarray:
+    """How many rows hold each bucket; a row holds a bucket once."""
+    found = np.zeros(_BUCKETS, np.int32)
+    for row in rows:
+        found[row] += 1
+    return found
+
+
 def _telling(rows: list[np.ndarray], y: np.ndarray, least: float = 10.8) -> np.ndarray:
     """Buckets whose presence depends on the label (chi-squared with one degree of freedom, at least three rows)."""
-    all_, n = np.bincount(np.concatenate([*rows, np.empty(0, np.int32)]), minlength=_BUCKETS), len(rows)
-    ones = np.bincount(np.concatenate([*(r for r, v in zip(rows, y, strict=True) if v), np.empty(0, np.int32)]), minlength=_BUCKETS)
+    all_, ones, n = _counts(rows), _counts([r for r, v in zip(rows, y, strict=True) if v]), len(rows)
     p = y.mean() if n else 0.0
     spread = all_ * p * (1 - p) * np.maximum(1e-9, 1 - all_ / max(1, n))
     return np.flatnonzero((all_ >= 3) & ((ones - all_ * p) ** 2 > least * spread))
@@ -119,6 +126,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, categories: list[str]) -
     return texts.join(F.broadcast(drawn), "doc_id").withColumn("fold", fold)
 
 
+def _views(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The values of a binary column as arrays of buckets, without copies."""
+    found = []
+    for chunk in column.chunks:
+        _, offsets, data = chunk.buffers()
+        ends = np.frombuffer(offsets, np.int32)[chunk.offset : chunk.offset + len(chunk) + 1] // 4
+        flat = np.frombuffer(data or b"", np.int32)
+        found += [flat[start:end] for start, end in zip(ends[:-1], ends[1:], strict=True)]
+    return found
+
+
 def trained_link(sample: DataFrame, category: str, earlier: list[np.ndarray]) -> tuple[LinkModel, np.ndarray]:
     """Train the model of one category, and one for each fold that does not see that fold, each in a task of its own.
 
@@ -128,9 +146,10 @@ def trained_link(sample: DataFrame, category: str, earlier: list[np.ndarray]) ->
     shared = send(sample.sparkSession, earlier)
 
     def train(table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc_id")
-        part, fold, y = table.column("part")[0].as_py(), table.column("fold").to_numpy(), table.column(category).to_numpy()
-        rows = [np.frombuffer(x, np.int32) for x in table.column("x").to_pylist()]
+        order, part = np.argsort(table.column("doc_id").to_numpy()), table.column("part")[0].as_py()
+        fold, y = table.column("fold").to_numpy()[order], table.column(category).to_numpy()[order]
+        texts = _views(table.column("x"))
+        rows = [texts[i] for i in order]
         known = np.column_stack((np.empty((len(rows), 0)), *shared()))
         used, left = np.flatnonzero((fold != part) & ~np.isnan(y)), np.flatnonzero(fold == part)
         link = LinkModel.fit([rows[i] for i in used], known[used], y[used])
