@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arenastat.plans.results import SIDES
-from arenastat.sources.scratch import written
+from arenastat.sources.scratch import scratch_dir
 from arenastat.sources.tables import read_table
 
 START = 1500.0
@@ -15,9 +17,10 @@ STEP = 24.0
 # With so many points more, a side is expected to win ten times as often as it loses.
 TENFOLD = 400.0
 
-# Ratings are final once a pass moves none by more than this.
-SETTLED = 1e-9
-PASSES_PER_WRITE = 3
+# So many players share a bucket of the ratings that are carried from day to day.
+BUCKET_PLAYERS = 50_000
+
+CARRIED = "player_id bigint, day int, matches bigint, wins bigint, rating double"
 
 
 def rated_players(results: DataFrame) -> DataFrame:
@@ -46,33 +49,50 @@ def _with_change(rows: DataFrame) -> DataFrame:
     return rows.withColumn("change", STEP * (F.col("won") - 1 / (1 + F.pow(F.lit(10.0), -lead / TENFOLD))))
 
 
-def _passed(rows: DataFrame) -> DataFrame:
-    """Ratings before each day, from the changes that the present ratings give on all days before it."""
-    before = Window.partitionBy("player_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
-    rating = START + F.coalesce(F.sum("change").over(before), F.lit(0.0))
-    return _with_change(rows).withColumn("new", rating).select(
-        "match_id", "day", "player_id", "blue", "won", F.col("new").alias("rating"), F.abs(F.col("new") - F.col("rating")).alias("moved")
+def _after_day(matches: DataFrame, before: DataFrame, buckets: int) -> DataFrame:
+    """Every player's latest rating after a day, from its ``matches`` and the ratings from ``before`` it."""
+    rows = matches.join(before.select("player_id", "rating"), "player_id", "left").fillna(START, "rating")
+    today = _with_change(rows).repartition(buckets, "player_id").groupBy("player_id").agg(
+        F.first("day").alias("day"), F.count(F.lit(1)).alias("matches"), F.sum("won").alias("wins"),
+        (F.first("rating") + F.sum("change")).alias("rating"),
     )
+    latest = [F.coalesce(today[c], before[c]).alias(c) for c in before.columns]
+    return before.join(today, before["player_id"] == today["player_id"], "full").select(*latest)
 
 
 def ratings_by_day(results: DataFrame) -> DataFrame:
     """Each player's matches, wins and rating after each day with a match that counts.
 
-    Matches of a day all use the ratings from before it. Instead of one job after another for each day, every pass
-    works out all days at once from the ratings of the pass before. The first days are right after the first passes
-    and later ones follow, at the latest after as many passes as there are days; as a match moves ratings little,
-    far fewer are enough. A window holds one match or one player's matches.
+    Matches of a day all use the ratings from before it, so that days follow one another. The matches are laid out by
+    day first, and each is then read on its own day only. The ratings carried from day to day are bucketed by player:
+    they are not shuffled again to meet the players of a day.
     """
-    rows = rated_players(results).withColumn("rating", F.lit(START))
-    while True:
-        for _ in range(PASSES_PER_WRITE):
-            rows = _passed(rows)
-        rows = written(rows, "ratings")
-        if (rows.agg(F.max("moved")).first()[0] or 0.0) <= SETTLED:
-            break
-    return _with_change(rows).groupBy("player_id", "day").agg(
-        F.count(F.lit(1)).alias("matches"), F.sum("won").alias("wins"), (F.first("rating") + F.sum("change")).alias("rating")
-    ).select("player_id", F.date_from_unix_date("day").alias("date"), "matches", "wins", "rating")
+    spark = results.sparkSession
+    work, run = scratch_dir(spark, "ratings"), uuid.uuid4().hex
+    rows = rated_players(results)
+    rows.repartitionByRange("day", "match_id").write.partitionBy("day").parquet(f"{work}/matches")
+    matches = spark.read.schema(rows.schema).parquet(f"{work}/matches")
+    days, players = matches.agg(F.sort_array(F.collect_set("day")), F.approx_count_distinct("player_id")).first()
+    buckets = players // BUCKET_PLAYERS + 1
+
+    def carried(ratings: DataFrame, name: str) -> DataFrame:
+        table = f"ratings_{run}_{name}"
+        ratings.write.bucketBy(buckets, "player_id").option("path", f"{work}/ratings/after={name}").saveAsTable(table)
+        tables.append(table)
+        return spark.table(table)
+
+    tables: list[str] = []
+    try:
+        latest = carried(spark.createDataFrame([], CARRIED), "0")
+        for i, day in enumerate(days, 1):
+            latest = carried(_after_day(matches.filter(F.col("day") == day), latest, buckets), str(i))
+    finally:
+        for table in tables:
+            spark.sql(f"DROP TABLE {table}")  # forgets the name; the files stay
+    number = F.array_position(F.lit(days).cast("array<int>"), F.col("day"))
+    return spark.read.schema(f"{CARRIED}, after int").parquet(f"{work}/ratings").filter(F.col("after") == number).select(
+        "player_id", F.date_from_unix_date("day").alias("date"), "matches", "wins", "rating"
+    )
 
 
 def player_ratings(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from arenastat.plans import ratings
 from arenastat.plans.ratings import ratings_by_day
 from arenastat.sources.tables import read_table
 
@@ -64,5 +68,30 @@ def test_odd_matches_do_not_count(spark):
     }
 
 
+def test_players_of_a_match_are_written_once(spark, tmp_out, monkeypatch):
+    monkeypatch.setattr("arenastat.sources.scratch.checkpoint_root", lambda spark: tmp_out)
+    start = datetime(2014, 8, 1, 12, tzinfo=UTC)
+    players = [(1, "blue", "x"), (2, "red", "x"), (3, "red", "x")]
+    compare(spark.createDataFrame([(i, start + timedelta(days=i), "red", players) for i in range(6)], SCHEMA))
+    files = [pq.read_metadata(f) for f in Path(tmp_out).rglob("*.parquet")]
+    assert sum(f.num_rows for f in files if "match_id" in f.schema.names) == 6 * 3
+
+
+def test_carried_ratings_are_not_shuffled(spark, tmp_out):
+    table = f"ratings_{uuid.uuid4().hex}"
+    spark.createDataFrame([(i, 1, 1, 1, 1500.0) for i in range(9)], ratings.CARRIED).write.bucketBy(3, "player_id").option(
+        "path", f"{tmp_out}/ratings").saveAsTable(table)
+    matches = spark.createDataFrame([(1, 2, 1, 1, 1), (1, 2, 2, 0, 0)], "match_id long, day int, player_id long, blue int, won int")
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = ratings._after_day(matches, spark.table(table), 3)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+        spark.sql(f"DROP TABLE {table}")
+    # The players of the day go to their ratings, to their matches and back.
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def test_no_matches(spark):
     assert ratings_by_day(spark.createDataFrame([], SCHEMA)).collect() == []
