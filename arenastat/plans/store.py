@@ -17,8 +17,9 @@ from arenastat.plans import champions, quality, statistics, wards
 from arenastat.sources.scratch import scratch_dir
 from arenastat.sources.tables import read_match_log, read_table
 
-# A bucket is to hold so many matches, a few hundred MB; Spark allows so many buckets at most.
-BUCKET_MATCHES = 500_000
+# A bucket is to hold so many rows of the log: a task sorts them with all their wards, in a few hundred MB at most.
+# Spark allows so many buckets at most.
+BUCKET_MATCHES = 50_000
 FEWEST_BUCKETS, MOST_BUCKETS = 8, 100_000
 
 Report = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
@@ -49,7 +50,7 @@ def write_store(m: DataFrame, path: str, table: str) -> DataFrame:
 
     The log is shuffled once: the rows of a bucket meet in one task, which keeps the newest copies and writes its file.
     """
-    buckets = min(MOST_BUCKETS, max(FEWEST_BUCKETS, m.count() // BUCKET_MATCHES))
+    buckets = min(MOST_BUCKETS, max(FEWEST_BUCKETS, m.count() // BUCKET_MATCHES + 1))
     newest = newest_copy(m.repartition(buckets, "match_id"), COPY_FIELDS + ("map_id",))
     newest.write.bucketBy(buckets, "match_id").sortBy("match_id").option("path", path).saveAsTable(table)
     return m.sparkSession.table(table)

@@ -5,11 +5,12 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from arenastat.operators.dedupe import latest_stored
 from arenastat.plans import champions
 from arenastat.plans.store import REPORTS, match_store_suite, write_store
-from arenastat.sources.tables import read_match_log, read_table
+from arenastat.sources.tables import MATCH_SCHEMA, read_match_log, read_table
 from tests.compare import rows_of_spark
 
 
@@ -39,3 +40,13 @@ def test_suite_writes_every_report_and_repeats(spark, odd, tmp_out):
     for name, rows in first:
         if name in REPORTS:
             assert spark.read.parquet(f"{tmp_out}/one/reports/{name}").count() == rows
+
+
+def test_buckets_stay_small_as_matches_grow(spark, tmp_out):
+    given = {"match_id": F.col("id"), "source_file": F.lit("f"), "ingested_at": F.timestamp_seconds("id")}
+    log = spark.range(600_000).select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in MATCH_SCHEMA])
+    table = f"store_{uuid.uuid4().hex}"
+    store = write_store(log, f"{tmp_out}/store", table)
+    largest = store.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    spark.sql(f"DROP TABLE {table}")
+    assert largest < 55_000
