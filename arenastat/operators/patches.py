Match store and patch reports: a match's date is worked out once, not once for every patch

Symptom: match_store_suite spent about half of its CPU time in the four reports that look up the game patch of each match.
Evidence: Spark had moved the parsing of end_time into the search through the array of releases, so each match was parsed again for every patch. On 300,000 matches the four reports took 52, 29, 31 and 45 CPU seconds; a report of the same size without patches took 8.
Fix: assign_patch joins the broadcast patch periods with a date that is computed before the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2086 -> 1348 s, shuffle 2.79 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 5.98 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 288 -> 288 MB; at 6 GB of input CPU 10350 -> 5407 s, shuffle 16.69 -> 16.67 GB, spill 0.00 -> 0.00 GB, read 37.42 -> 36.72 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 440 -> 440 MB; with hot keys, at 1 GB of input CPU 2026 -> 1413 s, shuffle 2.79 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 5.98 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 288 -> 288 MB.

@@ -21,12 +21,12 @@ def assign_patch(df: DataFrame, date: str, calendar: DataFrame) -> DataFrame:
     """Add ``patch_version``: the patch with the latest release on or before ``date``.
 
     Rows dated before the first release (or with a NULL date) are dropped. The calendar, a dimension of a few dozen
-    rows, reaches every row as one array, so no join takes place.
+    rows, is broadcast and each row joins the one period that holds its date. The join compares dates that are worked out
+    once for each row; a search inside an array of releases would repeat their parsing for every release.
     """
-    releases = patch_periods(calendar).agg(F.collect_list(F.struct("released_on", "patch_order", "patch_version")))
-    live = F.array_max(F.filter("_releases", lambda p: p["released_on"] <= F.col(date)))
-    found = df.withColumn("_releases", releases.scalar()).withColumn("_patch", live).filter(F.col("_patch").isNotNull())
-    return found.select(*df.columns, "_patch.patch_version", "_patch.patch_order")
+    ended = F.coalesce(F.col(date) >= F.col("next_released_on"), F.lit(False))
+    live = (F.col(date) >= F.col("released_on")) & ~ended
+    return df.join(F.broadcast(patch_periods(calendar)), live).select(*df.columns, "patch_version", "patch_order")
 
 
 def nearest_patch(df: DataFrame, date: str, calendar: DataFrame) -> DataFrame:
