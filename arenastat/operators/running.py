@@ -22,29 +22,28 @@ def carried_running_totals(
     group) and key first seen on or before ``d``; ``n`` is the sum of the key's
     increments up to ``d``, so it never falls along dates.
 
-    The work is on aggregated rows only: active dates per group are few (one per
-    calendar day), are broadcast by adaptive execution, and each key's first date
-    picks its dates with an equi-join on the group.
+    Each total holds from its date until the key's next date, so it is joined with the active dates in between. Active
+    dates per group are few (one per calendar day) and are broadcast; the repeated totals, which are many more than the
+    increments, are neither shuffled nor sorted.
 
-    ``daily`` is read three times, so it is first written once to the session's
+    ``daily`` is read twice, so it is first written once to the session's
     checkpoint folder (it holds one row per group, date and key, a size set by
     the calendar and the roster, not by the number of matches). Otherwise each
     use would rescan the source.
     """
     g = list(groups)
-    by_key = daily.repartition(*g, key).checkpoint()
-    first_seen = by_key.groupBy(*g, key).agg(F.min(date).alias("_first"))
-    active = by_key.select(*g, date).distinct()
-    grid = (
-        first_seen.join(active, g, "inner")
-        .filter(F.col(date) >= F.col("_first"))
-        .select(*g, key, date, F.lit(0).cast("long").alias("_inc"), F.lit(True).alias("_grid"))
+    counts = daily.checkpoint()
+    active = counts.select(*g, date).distinct()
+    dates = Window.partitionBy(*g, key).orderBy(date)
+    upto = dates.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = counts.select(
+        *g,
+        key,
+        F.col(date).alias("_from"),
+        F.lead(date).over(dates).alias("_next"),
+        F.coalesce(F.sum(F.col(n).cast("long")).over(upto), F.lit(0)).alias(n),
     )
-    increments = by_key.select(*g, key, date, F.col(n).cast("long").alias("_inc"), F.lit(False).alias("_grid"))
-    upto = (
-        Window.partitionBy(*g, key)
-        .orderBy(date)
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = totals.join(F.broadcast(active), g).filter(
+        (F.col(date) >= F.col("_from")) & (F.col("_next").isNull() | (F.col(date) < F.col("_next")))
     )
-    totals = grid.unionByName(increments).withColumn(n, F.sum("_inc").over(upto))
-    return totals.filter("_grid").select(*g, date, key, n)
+    return carried.select(*g, date, key, n)
