@@ -22,26 +22,26 @@ from arenastat.sources.tables import read_match_log, read_table
 BUCKET_MATCHES = 50_000
 FEWEST_BUCKETS, MOST_BUCKETS = 8, 100_000
 
-Report = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+Report = Callable[[DataFrame, DataFrame, DataFrame, DataFrame], DataFrame]
 
-# Each takes the stored matches, the patch calendar and the region groups.
+# Each takes the stored matches, the patch calendar, the region groups and the matches counted by patch and minute.
 REPORTS: dict[str, Report] = {
-    "champion_pick_ban_rates": lambda m, patches, regions: champions.pick_ban_rates(m),
-    "champion_share_by_patch": lambda m, patches, regions: champions.share_by_patch(m, patches),
-    "champion_rank_changes": lambda m, patches, regions: champions.rank_changes(m, patches),
-    "champion_pair_cooccurrence": lambda m, patches, regions: champions.pair_cooccurrence(m),
-    "top_champions_per_cohort": lambda m, patches, regions: champions.top_champions(m),
-    "daily_match_volume": lambda m, patches, regions: quality.daily_volume(m),
-    "duration_by_patch": lambda m, patches, regions: statistics.patch_durations(m, patches),
-    "duration_patch_ks": lambda m, patches, regions: statistics.patch_duration_tests(m, patches),
-    "region_duration_ks_matrix": lambda m, patches, regions: statistics.region_duration_tests(m),
-    "hour_of_week_by_region": lambda m, patches, regions: quality.week_heatmap(m, regions),
-    "longest_matches_top": lambda m, patches, regions: quality.longest_top(m, regions),
-    "match_length_outliers": lambda m, patches, regions: quality.length_outliers(m),
-    "utc_offsets_by_region": lambda m, patches, regions: quality.offsets_by_region(m),
-    "ward_density_grid": lambda m, patches, regions: wards.density_grid(m),
-    "ward_lifetime_summary": lambda m, patches, regions: wards.lifetime_summary(m),
-    "ward_timing_profile": lambda m, patches, regions: wards.timing_profile(m),
+    "champion_pick_ban_rates": lambda m, patches, regions, durations: champions.pick_ban_rates(m),
+    "champion_share_by_patch": lambda m, patches, regions, durations: champions.share_by_patch(m, patches),
+    "champion_rank_changes": lambda m, patches, regions, durations: champions.rank_changes(m, patches),
+    "champion_pair_cooccurrence": lambda m, patches, regions, durations: champions.pair_cooccurrence(m),
+    "top_champions_per_cohort": lambda m, patches, regions, durations: champions.top_champions(m),
+    "daily_match_volume": lambda m, patches, regions, durations: quality.daily_volume(m),
+    "duration_by_patch": lambda m, patches, regions, durations: statistics.patch_durations(durations),
+    "duration_patch_ks": lambda m, patches, regions, durations: statistics.patch_duration_tests(durations, patches),
+    "region_duration_ks_matrix": lambda m, patches, regions, durations: statistics.region_duration_tests(m),
+    "hour_of_week_by_region": lambda m, patches, regions, durations: quality.week_heatmap(m, regions),
+    "longest_matches_top": lambda m, patches, regions, durations: quality.longest_top(m, regions),
+    "match_length_outliers": lambda m, patches, regions, durations: quality.length_outliers(m),
+    "utc_offsets_by_region": lambda m, patches, regions, durations: quality.offsets_by_region(m),
+    "ward_density_grid": lambda m, patches, regions, durations: wards.density_grid(m),
+    "ward_lifetime_summary": lambda m, patches, regions, durations: wards.lifetime_summary(m),
+    "ward_timing_profile": lambda m, patches, regions, durations: wards.timing_profile(m),
 }
 
 
@@ -57,13 +57,17 @@ def write_store(m: DataFrame, path: str, table: str) -> DataFrame:
 
 
 def run_reports(store: DataFrame, patches: DataFrame, regions: DataFrame, out: str, parallel: int = 4) -> DataFrame:
-    """Write each report to ``out/<report>``, ``parallel`` at a time, and return how many rows each has."""
+    """Write each report to ``out/<report>``, ``parallel`` at a time, and return how many rows each has.
+
+    Two reports need the matches of each patch counted by minute; that small table is worked out once for both.
+    """
     spark = store.sparkSession
+    durations = statistics.patch_duration_histogram(store, patches).checkpoint()
 
     def run(item: tuple[str, Report]) -> tuple[str, int]:
         name, report = item
         path = f"{out.rstrip('/')}/{name}"
-        report(store, patches, regions).write.parquet(path)
+        report(store, patches, regions, durations).write.parquet(path)
         return name, spark.read.parquet(path).count()
 
     with ThreadPoolExecutor(parallel) as pool:

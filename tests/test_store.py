@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arenastat.operators.dedupe import latest_stored
-from arenastat.plans import champions
+from arenastat.plans import champions, statistics
 from arenastat.plans.store import REPORTS, match_store_suite, write_store
 from arenastat.sources.tables import MATCH_SCHEMA, read_match_log, read_table
 from tests.compare import rows_of_spark
@@ -42,6 +42,15 @@ def test_suite_writes_every_report_and_repeats(spark, odd, tmp_out):
             assert spark.read.parquet(f"{tmp_out}/one/reports/{name}").count() == rows
 
 
+def test_durations_by_patch_are_counted_once(spark, odd, tmp_out, monkeypatch):
+    counted, count = [], statistics.patch_duration_histogram
+    monkeypatch.setattr(statistics, "patch_duration_histogram", lambda *given: counted.append(given) or count(*given))
+    match_store_suite(spark, odd, tmp_out)
+    assert len(counted) == 1
+    for name, query in (("duration_by_patch", statistics.duration_by_patch), ("duration_patch_ks", statistics.duration_patch_ks)):
+        assert rows_of_spark(spark.read.parquet(f"{tmp_out}/reports/{name}")) == rows_of_spark(query(spark, odd))
+
+
 def test_buckets_stay_small_as_matches_grow(spark, tmp_out):
     given = {"match_id": F.col("id"), "source_file": F.lit("f"), "ingested_at": F.timestamp_seconds("id")}
     log = spark.range(600_000).select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in MATCH_SCHEMA])
